@@ -352,3 +352,125 @@ def batch_product_search(spark: SparkSession, root: str) -> DataFrame:
 def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
     _, _, snap = _current(spark, root)
     return requests.zero_result_searches(RequestLogs.read(spark, root).searches, snap.prices)
+
+
+# ------------------------------------------------------------ snapshots and upserts
+
+
+def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
+    from gondola.plans.snapshot import publish_snapshot
+    from gondola.plans.storage import fresh_dir
+
+    feed = Feed.read(spark, root)
+    archive = current_archive(feed)
+    return publish_snapshot(spark, fresh_dir(spark, "snapshot-publish"), archive, snapshot_from_feed(feed, archive))
+
+
+def ean_point_lookup(spark: SparkSession, root: str) -> DataFrame:
+    from gondola.plans.snapshot import ean_point_lookup as lookup_ean
+    from gondola.plans.snapshot import publish_snapshot
+    from gondola.plans.storage import fresh_dir
+
+    feed = Feed.read(spark, root)
+    archive = current_archive(feed)
+    snap = snapshot_from_feed(feed, archive)
+    target = fresh_dir(spark, "snapshot-lookup")
+    publish_snapshot(spark, target, archive, snap)
+    ean = widest_stocked_eans(chains.chain_min_price(snap.prices, snap.merchants), 1)[0]
+    return lookup_ean(spark, target, ean)
+
+
+def current_prices_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every archive into the current-prices table in landing order, then read it."""
+    from gondola.plans.storage import fresh_dir
+    from gondola.plans.upsert import current_prices, upsert_current_prices
+
+    feed = Feed.read(spark, root)
+    landing = (
+        feed.members.groupBy("archive").agg(F.min("published_at").alias("t")).orderBy("t", "archive").collect()
+    )
+    table = fresh_dir(spark, "current-prices")
+    for row in landing:
+        prices = extract_prices(feed, row["archive"], lineage=("feed_date",))
+        upsert_current_prices(spark, table, prices)
+    return current_prices(spark, table)
+
+
+def ean_description_components(spark: SparkSession, root: str) -> DataFrame:
+    from gondola.operators.components import ean_description_components as components
+
+    _, _, snap = _current(spark, root)
+    return components(snap.prices)
+
+
+# ------------------------------------------------------------ streaming
+
+
+def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    from gondola.plans.storage import fresh_dir
+
+    base = fresh_dir(spark, purpose)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def streaming_request_counts(spark: SparkSession, root: str) -> DataFrame:
+    from gondola.sources.feed import stream_table
+    from gondola.streaming.requests import read_request_counts, start_request_counts
+
+    out, ckpt = _stream_dirs(spark, "request-counts")
+    q = start_request_counts(
+        stream_table(spark, root, "search_requests"),
+        stream_table(spark, root, "basket_requests"),
+        stream_table(spark, root, "detail_requests"),
+        out,
+        ckpt,
+    )
+    q.awaitTermination()
+    return read_request_counts(spark, out)
+
+
+def streaming_price_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    from gondola.sources.feed import stream_table
+    from gondola.streaming.feeds import start_price_quarantine
+
+    out, ckpt = _stream_dirs(spark, "price-quarantine")
+    feed = Feed.read(spark, root)
+    q = start_price_quarantine(stream_table(spark, root, "feed_prices"), feed.members, out, ckpt)
+    q.awaitTermination()
+    return spark.read.parquet(out)
+
+
+def streaming_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    from gondola.sources.feed import stream_table
+    from gondola.streaming.feeds import read_late_lines, start_landings
+
+    out, ckpt = _stream_dirs(spark, "late-lines")
+    q = start_landings(stream_table(spark, root, "feed_prices"), out, ckpt)
+    q.awaitTermination()
+    return read_late_lines(spark, out)
+
+
+def live_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
+    from gondola.sources.feed import stream_table
+    from gondola.streaming.live import live_prices, start_live_prices
+
+    out, ckpt = _stream_dirs(spark, "live-snapshot")
+    feed = Feed.read(spark, root)
+    q = start_live_prices(spark, stream_table(spark, root, "feed_prices"), feed.members, out, ckpt)
+    q.awaitTermination()
+    return live_prices(spark, out)
+
+
+def streaming_chain_min_prices(spark: SparkSession, root: str) -> DataFrame:
+    from gondola.sources.feed import stream_table
+    from gondola.streaming.live import live_chain_min_prices, start_live_merchants, start_live_prices
+
+    out, ckpt = _stream_dirs(spark, "live-chain-minima")
+    feed = Feed.read(spark, root)
+    qm = start_live_merchants(spark, stream_table(spark, root, "feed_merchants"), feed.members, out, f"{ckpt}/m")
+    qm.awaitTermination()
+    qp = start_live_prices(
+        spark, stream_table(spark, root, "feed_prices"), feed.members, out, f"{ckpt}/p", keep_partials=True
+    )
+    qp.awaitTermination()
+    return live_chain_min_prices(spark, out)

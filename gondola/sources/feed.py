@@ -69,3 +69,15 @@ class RequestLogs:
             baskets=read_table(spark, root, "basket_requests"),
             details=read_table(spark, root, "detail_requests"),
         )
+
+
+def stream_table(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
+    """A feed or log table read as a stream of landing Parquet files."""
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    path = table_path(root, name)
+    # A one-character class makes the path a glob: the file source then accepts
+    # a single landed file as well as a folder of landing files.
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
