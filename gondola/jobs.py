@@ -474,3 +474,9 @@ def streaming_chain_min_prices(spark: SparkSession, root: str) -> DataFrame:
     )
     qp.awaitTermination()
     return live_chain_min_prices(spark, out)
+
+
+def asof_basket_comparison(spark: SparkSession, root: str) -> DataFrame:
+    from gondola.operators.asof import asof_basket_comparison as asof
+
+    return asof(RequestLogs.read(spark, root).baskets, Feed.read(spark, root))
