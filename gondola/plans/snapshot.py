@@ -23,6 +23,7 @@ from pyspark.sql.utils import AnalysisException
 
 from gondola.operators.feed_audit import archive_validation, blocking_problems
 from gondola.schema import (
+    MERCHANT_KEY_COLUMNS,
     RAW_BRANCH_COLUMNS,
     RAW_PRICE_COLUMNS,
     TABLE_BRANCHES,
@@ -141,7 +142,8 @@ def archive_feed(spark: SparkSession, location: str) -> Feed:
         .distinct()
         .collect()
     )
-    merchant_columns = sorted({r["h"] for r in merchant_headers if r["h"]})
+    found = sorted({r["h"] for r in merchant_headers if r["h"]} - set(MERCHANT_KEY_COLUMNS))
+    merchant_columns = [*MERCHANT_KEY_COLUMNS, *found]
     return Feed(
         members=manifest,
         prices=decode_members(routed(TABLE_PRICES), list(RAW_PRICE_COLUMNS)),

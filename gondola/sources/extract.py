@@ -18,6 +18,7 @@ from gondola.functions.ids import clean_id
 from gondola.functions.prices import parse_price
 from gondola.schema import (
     BRANCH_COLUMNS,
+    MERCHANT_KEY_COLUMNS,
     PRICE_COLUMNS,
     PRICE_VALUE_COLUMNS,
     RAW_MERCHANT_COLUMNS,
@@ -71,10 +72,10 @@ def extract_merchants(feed: Feed, archive: str | None = None, lineage=()) -> Dat
     """Merchant rows with every column the merchant files carry, IDs cleaned."""
     lines = routed_lines(feed.merchants, feed.members, TABLE_MERCHANTS, archive)
     extra = [c for c in lines.columns if c not in RAW_MERCHANT_COLUMNS and c not in _LINEAGE]
+    names = [c for c in RAW_MERCHANT_COLUMNS if c in lines.columns or c in MERCHANT_KEY_COLUMNS]
     cols = [
-        (clean_id(c) if c in MERCHANT_ID_COLUMNS else F.col(c)).alias(c)
-        for c in [*RAW_MERCHANT_COLUMNS, *extra]
-        if c in lines.columns
+        (clean_id(_typed(lines, c, "string")) if c in MERCHANT_ID_COLUMNS else _typed(lines, c, "string")).alias(c)
+        for c in [*names, *extra]
     ]
     return lines.select(*lineage, *cols)
 
