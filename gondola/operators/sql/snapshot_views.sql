@@ -16,7 +16,7 @@ routing AS (
   SELECT archive, inner_zip, table_kind,
          arg_min(member_path, entry_order) AS member_path,
          min(entry_order) AS entry_order,
-         arg_min(header, entry_order) AS header
+         arg_min_null(header, entry_order) AS header
   FROM (
     SELECT *, 'prices' AS table_kind FROM cand WHERE contains(base, 'productos')
     UNION ALL SELECT *, 'branches' FROM cand WHERE contains(base, 'sucursal')
