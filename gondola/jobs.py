@@ -5,7 +5,8 @@ feed line tables and request logs as Parquet (``feed_prices.parquet``,
 ``feed_members.parquet``, ...), reads them, and returns a lazy DataFrame.
 Parameters default to what a daily run uses: the newest archive is the
 current snapshot, the one before it is the previous snapshot, and the
-example basket and product are the ones offered by the most chains.
+example basket and product are the ones users ask for most in the
+request logs.
 """
 
 from __future__ import annotations
@@ -39,16 +40,36 @@ def previous_and_current(feed: Feed) -> tuple[str, str]:
     return (names[-2] if len(names) > 1 else names[-1]), names[-1]
 
 
-def widest_stocked_eans(chain_prices: DataFrame, n: int) -> list[str]:
-    """The ``n`` EANs offered by the most chains (ties by EAN): a basket every chain can fill."""
+def popular_basket_eans(baskets: DataFrame, n: int) -> list[str]:
+    """The ``n`` EANs put in the most logged baskets (ties by EAN): the basket users build."""
     rows = (
-        chain_prices.groupBy(EAN)
-        .agg(F.count(F.lit(1)).alias("c"))
-        .orderBy(F.desc("c"), EAN)
+        requests.basket_items(baskets)
+        .groupBy("ean")
+        .agg(F.count_distinct("request_id").alias("c"))
+        .orderBy(F.desc("c"), "ean")
         .limit(n)
         .collect()
     )
-    return [r[EAN] for r in rows]
+    return [r["ean"] for r in rows]
+
+
+def most_requested_ean(details: DataFrame) -> str | None:
+    """The EAN of the most logged product-detail calls (ties by EAN)."""
+    row = (
+        requests.unique_requests(details)
+        .where(F.col("ean").isNotNull())
+        .groupBy("ean")
+        .agg(F.count(F.lit(1)).alias("c"))
+        .orderBy(F.desc("c"), "ean")
+        .first()
+    )
+    return None if row is None else row["ean"]
+
+
+def _lookup_snapshot(spark: SparkSession, root: str, eans: list[str]):
+    """Current snapshot reduced, at the scan, to lines that can carry ``eans``."""
+    feed = Feed.read(spark, root)
+    return snapshot_from_feed(feed, current_archive(feed), eans=eans)
 
 
 def _current(spark: SparkSession, root: str):
@@ -71,22 +92,20 @@ def product_search(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_price_detail(spark: SparkSession, root: str) -> DataFrame:
-    _, _, snap = _current(spark, root)
-    cp = chains.chain_min_price(snap.prices, snap.merchants)
-    return lookup.product_price_detail(snap.prices, snap.merchants, widest_stocked_eans(cp, 1)[0])
+    ean = most_requested_ean(RequestLogs.read(spark, root).details)
+    snap = _lookup_snapshot(spark, root, [ean])
+    return lookup.product_price_detail(snap.prices, snap.merchants, ean)
 
 
 def basket_comparison(spark: SparkSession, root: str) -> DataFrame:
-    _, _, snap = _current(spark, root)
-    cp = chains.chain_min_price(snap.prices, snap.merchants)
-    basket = widest_stocked_eans(cp, DEFAULT_BASKET_SIZE)
+    basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
+    snap = _lookup_snapshot(spark, root, basket)
     return lookup.basket_comparison(snap.prices, snap.merchants, basket)
 
 
 def basket_comparison_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    _, _, snap = _current(spark, root)
-    cp = chains.chain_min_price(snap.prices, snap.merchants)
-    basket = widest_stocked_eans(cp, DEFAULT_BASKET_SIZE)
+    basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
+    snap = _lookup_snapshot(spark, root, basket)
     # A basket as users send it: items repeated and a NULL slot.
     return lookup.basket_comparison(snap.prices, snap.merchants, [*basket, basket[0], None], dedupe=True)
 
@@ -116,8 +135,9 @@ def chain_price_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_basket_cost(spark: SparkSession, root: str) -> DataFrame:
-    cp = _current_chain_prices(spark, root)
-    return chains.split_basket_cost(cp, widest_stocked_eans(cp, DEFAULT_BASKET_SIZE))
+    basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
+    snap = _lookup_snapshot(spark, root, basket)
+    return chains.split_basket_cost(chains.chain_min_price(snap.prices, snap.merchants), basket)
 
 
 def promotion_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -292,8 +312,7 @@ def cheapest_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_basket_trend(spark: SparkSession, root: str) -> DataFrame:
     feed = Feed.read(spark, root)
-    snap = snapshot_from_feed(feed, current_archive(feed))
-    basket = widest_stocked_eans(chains.chain_min_price(snap.prices, snap.merchants), DEFAULT_BASKET_SIZE)
+    basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
     return history.daily_basket_trend(feed, basket)
 
 
@@ -376,8 +395,7 @@ def ean_point_lookup(spark: SparkSession, root: str) -> DataFrame:
     snap = snapshot_from_feed(feed, archive)
     target = fresh_dir(spark, "snapshot-lookup")
     publish_snapshot(spark, target, archive, snap)
-    ean = widest_stocked_eans(chains.chain_min_price(snap.prices, snap.merchants), 1)[0]
-    return lookup_ean(spark, target, ean)
+    return lookup_ean(spark, target, most_requested_ean(RequestLogs.read(spark, root).details))
 
 
 def current_prices_upsert(spark: SparkSession, root: str) -> DataFrame:

@@ -92,14 +92,16 @@ cmp AS (
          count(DISTINCT id_sucursal) AS branches
   FROM counting GROUP BY comercio_bandera_nombre, productos_ean
 ),
-widest AS (
-  SELECT productos_ean FROM (SELECT productos_ean, count(*) AS c FROM cmp GROUP BY productos_ean)
+searches AS (SELECT DISTINCT ON (request_id) * FROM search_requests ORDER BY request_id),
+baskets AS (SELECT DISTINCT ON (request_id) * FROM basket_requests ORDER BY request_id),
+details AS (SELECT DISTINCT ON (request_id) * FROM detail_requests ORDER BY request_id),
+popular AS (
+  SELECT ean AS productos_ean FROM (
+    SELECT ean, count(DISTINCT request_id) AS c FROM (SELECT request_id, unnest(eans) AS ean FROM baskets)
+    WHERE ean IS NOT NULL GROUP BY ean)
   ORDER BY c DESC, productos_ean LIMIT 3
 ),
-widest1 AS (
-  SELECT productos_ean FROM (SELECT productos_ean, count(*) AS c FROM cmp GROUP BY productos_ean)
+popular1 AS (
+  SELECT ean AS productos_ean FROM (SELECT ean, count(*) AS c FROM details WHERE ean IS NOT NULL GROUP BY ean)
   ORDER BY c DESC, productos_ean LIMIT 1
 ),
-searches AS (SELECT DISTINCT ON (request_id) * FROM search_requests ORDER BY request_id),
-baskets AS (SELECT DISTINCT ON (request_id) * FROM basket_requests ORDER BY request_id),
-details AS (SELECT DISTINCT ON (request_id) * FROM detail_requests ORDER BY request_id),

@@ -53,9 +53,29 @@ def clean_price_columns(raw: DataFrame) -> list:
     return cols
 
 
-def extract_prices(feed: Feed, archive: str | None = None, lineage=("inner_zip",)) -> DataFrame:
-    """Published price rows of ``archive`` (every archive when None), plus lineage columns."""
+def raw_ean_candidates(eans) -> list[str]:
+    """Raw texts that can clean to one of ``eans``: the EAN itself or it with a float suffix."""
+    out = set()
+    for e in eans:
+        if e is None:
+            continue
+        out.add(e + ".0")
+        if not e.endswith(".0"):
+            out.add(e)
+    return sorted(out)
+
+
+def extract_prices(
+    feed: Feed, archive: str | None = None, lineage=("inner_zip",), eans: list[str] | None = None
+) -> DataFrame:
+    """Published price rows of ``archive`` (every archive when None), plus lineage columns.
+
+    With ``eans``, only lines whose raw EAN can clean to one of them are read;
+    that filter is on the raw column, so it reaches the Parquet scan.
+    """
     lines = routed_lines(feed.prices, feed.members, TABLE_PRICES, archive)
+    if eans is not None:
+        lines = lines.where(F.col("productos_ean").isin(raw_ean_candidates(eans)))
     return lines.select(*lineage, *clean_price_columns(lines))
 
 
@@ -92,10 +112,10 @@ class Snapshot:
     merchants: DataFrame
 
 
-def snapshot_from_feed(feed: Feed, archive: str) -> Snapshot:
-    """Snapshot of one archive computed from the feed line tables."""
+def snapshot_from_feed(feed: Feed, archive: str, eans: list[str] | None = None) -> Snapshot:
+    """Snapshot of one archive computed from the feed line tables (optionally only some EANs' prices)."""
     return Snapshot(
-        prices=extract_prices(feed, archive, lineage=()),
+        prices=extract_prices(feed, archive, lineage=(), eans=eans),
         branches=extract_branches(feed, archive),
         merchants=extract_merchants(feed, archive),
     )
