@@ -303,7 +303,12 @@ def assortment_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chain_min_price_history(spark: SparkSession, root: str) -> DataFrame:
-    return history.chain_min_price_history(Feed.read(spark, root))
+    """Compute the history of every archive, store it partitioned by feed day, read it back."""
+    from gondola.plans.storage import fresh_dir
+
+    target = fresh_dir(spark, "price-history")
+    history.write_price_history(history.chain_min_price_history(Feed.read(spark, root)), target)
+    return spark.read.parquet(target).select("feed_date", CHAIN, EAN, "precio_minimo")
 
 
 def cheapest_price_history(spark: SparkSession, root: str) -> DataFrame:

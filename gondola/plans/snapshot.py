@@ -21,7 +21,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from gondola.operators.feed_audit import archive_validation, blocking_problems
+from gondola.operators.feed_audit import (
+    archive_validation,
+    blocking_problems,
+    price_quarantine,
+    routed_price_lines,
+    snapshot_load_audit,
+)
 from gondola.schema import (
     MERCHANT_KEY_COLUMNS,
     RAW_BRANCH_COLUMNS,
@@ -33,11 +39,13 @@ from gondola.schema import (
 from gondola.sources.archive import archive_manifest, decode_members, find_archives
 from gondola.sources.extract import Snapshot, extract_branches, extract_merchants, extract_prices
 from gondola.sources.feed import Feed
-from gondola.sources.routing import member_routing
+from gondola.sources.routing import member_candidates, member_routing
 
 SNAPSHOTS = "snapshots"
 MARKER = "_published"
 TABLES = (TABLE_MERCHANTS, TABLE_BRANCHES, TABLE_PRICES)
+QUARANTINE = "price_quarantine"
+LOAD_AUDIT = "load_audit"
 CLUSTER_KEYS = ("productos_ean", "id_comercio", "id_sucursal")
 
 
@@ -70,6 +78,14 @@ def current_snapshot(spark: SparkSession, root: str) -> PublishedSnapshot | None
     return None if row is None else PublishedSnapshot(row["location"], row["archive"], row["seq"])
 
 
+def read_side_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """A table written next to the current snapshot (``price_quarantine``, ``load_audit``)."""
+    snap = current_snapshot(spark, root)
+    if snap is None:
+        raise FileNotFoundError(f"no published snapshot under {root}")
+    return spark.read.parquet(f"{snap.location}/{name}")
+
+
 def read_snapshot(spark: SparkSession, root: str) -> Snapshot:
     snap = current_snapshot(spark, root)
     if snap is None:
@@ -92,10 +108,18 @@ def cluster_by_ean(prices: DataFrame, partitions: int | None = None) -> DataFram
     return prices.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
 
 
-def publish_snapshot(spark: SparkSession, root: str, archive: str, tables: Snapshot) -> DataFrame:
+def publish_snapshot(
+    spark: SparkSession,
+    root: str,
+    archive: str,
+    tables: Snapshot,
+    side_tables: dict[str, DataFrame] | None = None,
+) -> DataFrame:
     """Write the three tables as one snapshot and mark it published.
 
-    Returns (table_name, row_count, snapshot_archive) for the published tables.
+    ``side_tables`` (such as the price quarantine and the load audit) are
+    written into the same snapshot folder before the marker.  Returns
+    (table_name, row_count, snapshot_archive) for the three published tables.
     """
     root = root.rstrip("/")
     previous = current_snapshot(spark, root)
@@ -111,6 +135,8 @@ def publish_snapshot(spark: SparkSession, root: str, archive: str, tables: Snaps
     )
     tables.branches.write.mode("error").parquet(f"{location}/{TABLE_BRANCHES}")
     tables.merchants.write.mode("error").parquet(f"{location}/{TABLE_MERCHANTS}")
+    for name, df in (side_tables or {}).items():
+        df.write.mode("error").parquet(f"{location}/{name}")
     counts = [
         (name, spark.read.parquet(f"{location}/{name}").count(), archive) for name in TABLES
     ]
@@ -135,6 +161,15 @@ def archive_feed(spark: SparkSession, location: str) -> Feed:
             .join(paths, "archive")
         )
 
+    # Every price-like member is decoded, stale copies included, so the load
+    # audit can count the lines it skips; extraction keeps the routed ones.
+    price_members = (
+        member_candidates(manifest)
+        .where(F.col("table_kind") == TABLE_PRICES)
+        .select("archive", "inner_zip", "member_path")
+        .join(paths, "archive")
+    )
+
     merchant_headers = (
         routing.where(F.col("table_kind") == TABLE_MERCHANTS)
         .select(F.explode(F.split("header", r"\|", -1)).alias("h"))
@@ -146,7 +181,7 @@ def archive_feed(spark: SparkSession, location: str) -> Feed:
     merchant_columns = [*MERCHANT_KEY_COLUMNS, *found]
     return Feed(
         members=manifest,
-        prices=decode_members(routed(TABLE_PRICES), list(RAW_PRICE_COLUMNS)),
+        prices=decode_members(price_members, list(RAW_PRICE_COLUMNS)),
         branches=decode_members(routed(TABLE_BRANCHES), list(RAW_BRANCH_COLUMNS)),
         merchants=decode_members(routed(TABLE_MERCHANTS), merchant_columns),
     )
@@ -177,7 +212,11 @@ def load_snapshot(spark: SparkSession, archive_location: str, root: str) -> Data
         branches=extract_branches(feed, archive),
         merchants=extract_merchants(feed, archive),
     )
-    return publish_snapshot(spark, root, archive, tables)
+    side = {
+        QUARANTINE: price_quarantine(routed_price_lines(feed, archive)).drop("archive"),
+        LOAD_AUDIT: snapshot_load_audit(feed, archive),
+    }
+    return publish_snapshot(spark, root, archive, tables, side)
 
 
 def ean_point_lookup(spark: SparkSession, root: str, ean: str | None) -> DataFrame:

@@ -71,12 +71,8 @@ def routing_kinds(path: Column) -> Column:
     )
 
 
-def member_routing(members: DataFrame, archive: str | None = None) -> DataFrame:
-    """The member read for each (archive, inner_zip, table_kind).
-
-    Columns: archive, inner_zip, table_kind, member_path, entry_order, header,
-    feed_date, published_at.
-    """
+def member_candidates(members: DataFrame, archive: str | None = None) -> DataFrame:
+    """Every member whose name makes it a candidate for a table (first match or not)."""
     m = members.where(
         F.col("member_path").isNotNull()
         & is_inner_zip(F.col("inner_zip"))
@@ -84,7 +80,7 @@ def member_routing(members: DataFrame, archive: str | None = None) -> DataFrame:
     )
     if archive is not None:
         m = m.where(F.col("archive") == F.lit(archive))
-    candidates = m.select(
+    return m.select(
         "archive",
         "inner_zip",
         "member_path",
@@ -94,6 +90,15 @@ def member_routing(members: DataFrame, archive: str | None = None) -> DataFrame:
         "published_at",
         F.explode(routing_kinds(F.col("member_path"))).alias("table_kind"),
     )
+
+
+def member_routing(members: DataFrame, archive: str | None = None) -> DataFrame:
+    """The member read for each (archive, inner_zip, table_kind).
+
+    Columns: archive, inner_zip, table_kind, member_path, entry_order, header,
+    feed_date, published_at.
+    """
+    candidates = member_candidates(members, archive)
     first = F.min_by(
         F.struct("member_path", "entry_order", "header", "feed_date", "published_at"),
         F.col("entry_order"),

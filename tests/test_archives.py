@@ -113,3 +113,17 @@ def test_parser_dialect():
         list(read_chunks(io.BytesIO(b"a|b\n1|2|3\n")))
     with pytest.raises(MalformedFeedFile):
         list(read_chunks(io.BytesIO(b"a|b\n\xff|1\n")))
+
+
+def test_load_writes_quarantine_and_audit_next_to_snapshot(spark, landing, scratch):
+    published = os.path.join(scratch, "published")
+    snapshot.load_snapshot(spark, landing, published)
+    q = snapshot.read_side_table(spark, published, snapshot.QUARANTINE)
+    assert sorted(((r["raw_price"], r["reason"]) for r in q.collect()), key=repr) == sorted(
+        [("12,5", "unparsable"), (None, "missing"), ("nan", "unparsable")], key=repr
+    )
+    audit = {r["inner_zip"]: r for r in snapshot.read_side_table(spark, published, snapshot.LOAD_AUDIT).collect()}
+    assert set(audit) == {"cadena_001.zip", "cadena_002.zip"}
+    assert audit["cadena_001.zip"]["price_lines"] == 4 and audit["cadena_001.zip"]["skipped_lines"] == 1
+    assert audit["cadena_001.zip"]["cleaned_id_cells"] == 1
+    assert audit["cadena_002.zip"]["merchant_lines"] == 1 and audit["cadena_002.zip"]["branch_lines"] == 0
