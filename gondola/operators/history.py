@@ -69,7 +69,7 @@ def chain_min_price_history(feed: Feed) -> DataFrame:
 
 def write_price_history(history: DataFrame, path: str) -> None:
     """Store the chain price history partitioned by feed day (one folder per day)."""
-    history.repartition("feed_date").write.mode("overwrite").partitionBy("feed_date").parquet(path)
+    history.repartition("feed_date").write.mode("errorifexists").partitionBy("feed_date").parquet(path)
 
 
 def cheapest_price_history(history: DataFrame) -> DataFrame:

@@ -97,15 +97,18 @@ def read_snapshot(spark: SparkSession, root: str) -> Snapshot:
     )
 
 
-def cluster_by_ean(prices: DataFrame, partitions: int | None = None) -> DataFrame:
+# Rows per clustered price file: about 100-200 MB of Parquet.
+ROWS_PER_FILE = 4_000_000
+
+
+def cluster_by_ean(prices: DataFrame, partitions: int) -> DataFrame:
     """Range-partition and sort prices by EAN.
 
     The secondary keys let the range partitioner split a hot EAN over
     several files while the files stay ordered by EAN.
     """
     keys = [F.col(c).asc_nulls_last() for c in CLUSTER_KEYS]
-    n = partitions or int(prices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return prices.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    return prices.repartitionByRange(partitions, *keys).sortWithinPartitions(*keys)
 
 
 def publish_snapshot(
@@ -125,10 +128,12 @@ def publish_snapshot(
     previous = current_snapshot(spark, root)
     seq = 0 if previous is None else previous.seq + 1
     location = f"{root}/{SNAPSHOTS}/{seq:08d}-{archive}-{uuid.uuid4().hex[:8]}"
-    # Stage the decoded rows once: range partitioning samples its input first.
+    # Stage the decoded rows once: range partitioning samples its input first,
+    # and the staged row count sizes the clustered files.
     prices = tables.prices.checkpoint()
+    files = max(1, -(-prices.count() // ROWS_PER_FILE))
     (
-        cluster_by_ean(prices)
+        cluster_by_ean(prices, files)
         .write.mode("error")
         .option("parquet.bloom.filter.enabled#productos_ean", "true")
         .parquet(f"{location}/{TABLE_PRICES}")

@@ -1,13 +1,17 @@
 """Versioned tables: write a new version, then mark it; readers take the newest mark.
 
 Used for tables that are replaced as a whole (current prices after an
-upsert, the result of a complete-mode stream).  A version folder is only
-visible once its marker exists, so a reader never sees a half-written
-version, and re-running the same step writes the same rows again.
+upsert, the result of a complete-mode stream).  Every write goes to a new
+folder, so nothing already written is ever overwritten or removed, and a
+version is only visible once its marker exists: a reader never sees a
+half-written version.  Writing the same version again (a retried step) adds
+an equal copy; readers take one of them.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -18,27 +22,27 @@ MARKS = "_marks"
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     try:
         marks = spark.read.schema("version long, location string").json(f"{root.rstrip('/')}/{MARKS}/*")
-        row = marks.orderBy(F.desc("version")).first()
+        row = marks.orderBy(F.desc("version"), "location").first()
     except AnalysisException:
         return None
     return None if row is None else (row["version"], row["location"])
 
 
 def write_version(df: DataFrame, root: str, version: int, partition_by: list[str] | None = None) -> str:
-    """Write ``df`` as version ``version`` (overwriting an unmarked or equal earlier attempt)."""
+    """Write ``df`` as version ``version`` into a new folder, then mark it."""
     root = root.rstrip("/")
-    location = f"{root}/v{version:012d}"
-    writer = df.write.mode("overwrite")
+    attempt = uuid.uuid4().hex[:12]
+    location = f"{root}/v{version:012d}-{attempt}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
-    spark = df.sparkSession
-    mark = spark.createDataFrame([(version, location)], "version long, location string")
-    mark.coalesce(1).write.mode("overwrite").json(f"{root}/{MARKS}/{version:012d}")
+    mark = df.sparkSession.createDataFrame([(version, location)], "version long, location string")
+    mark.coalesce(1).write.mode("errorifexists").json(f"{root}/{MARKS}/{version:012d}-{attempt}")
     return location
 
 
-def read_latest(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame | None:
+def read_latest(spark: SparkSession, root: str) -> DataFrame | None:
     latest = latest_version(spark, root)
     if latest is None:
         return None

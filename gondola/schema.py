@@ -1,6 +1,6 @@
 """Table layouts of the price feed and of the published snapshot.
 
-Feed files keep their own column names; these are the data contract between
+Feed files keep their own column names; these are the agreed interface between
 retailers and the loader, so the published tables keep them too.
 """
 

@@ -1,20 +1,25 @@
 """Live price snapshot as retailer ZIPs land.
 
 Each micro-batch of landing price (and merchant) lines is routed, cleaned
-and written into a lines table partitioned by (inner_zip, feed_date,
-batch_id).  A replayed batch overwrites exactly its own partitions, so
-restarts never duplicate lines.  The live view keeps, per retailer ZIP, only
-the lines of its newest feed day: a newer day replaces the retailer's lines
-as soon as its partition is committed, and an older day landing late is
-stored but never shown.
+and appended under ``batch_id=<id>/attempt=<run>`` folders partitioned by
+(inner_zip, feed_date); a commit mark written after the files makes the
+attempt visible.  Readers use one committed attempt per batch id, so a batch
+replayed after a restart never duplicates lines and nothing written is ever
+overwritten.  The live view keeps, per retailer ZIP, only the lines of its
+newest feed day: a newer day replaces the retailer's lines as soon as its
+batch commits, and an older day landing late is stored but never shown.
 
 Chain minima are kept incrementally: after each batch the per-retailer
-partial minima of the retailer ZIPs it touched are recomputed and their
-partitions replaced; the result is the minimum over those partials.
+partial minima of the retailer ZIPs it touched are recomputed and appended
+as that batch's partials; the result takes, per retailer ZIP, its partials
+of the latest committed batch and the minimum over them.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -25,6 +30,8 @@ from gondola.schema import TABLE_MERCHANTS, TABLE_PRICES
 from gondola.sources.extract import clean_price_columns
 from gondola.sources.routing import routed_members
 
+MERCHANT_BATCH_OFFSET = 1 << 40
+
 LIVE_PRICE_COLUMNS = (
     "inner_zip",
     "feed_date",
@@ -40,20 +47,28 @@ LIVE_PRICE_COLUMNS = (
 )
 
 
-def _write_partitions(df: DataFrame, path: str) -> None:
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("inner_zip", "feed_date", "batch_id")
-        .parquet(path)
-    )
+COMMITS = "_commits"
+
+
+def _write_batch(df: DataFrame, path: str, batch_id: int, attempt: str, partition_by=("inner_zip", "feed_date")) -> None:
+    target = f"{path}/batch_id={batch_id}/attempt={attempt}"
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+
+
+def _commit(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
+    mark = spark.createDataFrame([(batch_id, attempt)], "batch_id long, attempt string")
+    mark.coalesce(1).write.mode("errorifexists").json(f"{path}/{COMMITS}/{batch_id}-{attempt}")
 
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
+    """Rows of committed attempts only, one attempt per batch id."""
     try:
-        return spark.read.option("basePath", path).parquet(path)
+        commits = spark.read.schema("batch_id long, attempt string").json(f"{path}/{COMMITS}/*")
+        data = spark.read.option("basePath", path).parquet(f"{path}/batch_id=*")
     except AnalysisException:
         return None
+    chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
+    return data.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
 
 
 def newest_days(lines: DataFrame) -> DataFrame:
@@ -105,36 +120,49 @@ def _partials(spark: SparkSession, live_root: str, zips: DataFrame) -> DataFrame
     )
 
 
-def _refresh_partials(spark: SparkSession, live_root: str, touched: DataFrame) -> None:
+def _refresh_partials(spark: SparkSession, live_root: str, touched: DataFrame, batch_id: int, attempt: str) -> None:
     zips = touched.select("inner_zip").distinct().checkpoint()
     partials = _partials(spark, live_root, zips)
     if partials is None:
         return
-    # Retailers whose live rows vanished still get their partition replaced by an empty one.
-    (
-        partials.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("inner_zip")
-        .parquet(f"{live_root}/partials")
+    # A marker row per touched retailer ZIP, so one whose live rows no longer
+    # count still replaces its older partials.
+    marker = zips.select(
+        "inner_zip",
+        F.lit(None).cast("string").alias("comercio_bandera_nombre"),
+        F.lit(None).cast("string").alias("productos_ean"),
+        F.lit(None).cast("double").alias("precio_minimo"),
     )
+    # Refreshes of one retailer ZIP are ordered by when they were computed.
+    refreshed = F.lit(time.time_ns()).cast("long").alias("refreshed_at")
+    rows = partials.unionByName(marker).select("*", refreshed)
+    path = f"{live_root}/partials"
+    _write_batch(rows, path, batch_id, attempt, partition_by=("inner_zip",))
+    _commit(spark, path, batch_id, attempt)
 
 
 def _price_batch_writer(spark: SparkSession, routing: DataFrame, live_root: str, keep_partials: bool):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = _price_rows(batch, routing).withColumn("batch_id", F.lit(batch_id))
-        rows = rows.checkpoint()
-        _write_partitions(rows, f"{live_root}/prices")
+        attempt = uuid.uuid4().hex[:12]
+        rows = _price_rows(batch, routing).checkpoint()
+        path = f"{live_root}/prices"
+        _write_batch(rows, path, batch_id, attempt)
+        _commit(spark, path, batch_id, attempt)
         if keep_partials:
-            _refresh_partials(spark, live_root, rows)
+            _refresh_partials(spark, live_root, rows, batch_id, attempt)
 
     return write
 
 
 def _merchant_batch_writer(spark: SparkSession, routing: DataFrame, live_root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = _merchant_rows(batch, routing).withColumn("batch_id", F.lit(batch_id)).checkpoint()
-        _write_partitions(rows, f"{live_root}/merchants")
-        _refresh_partials(spark, live_root, rows)
+        attempt = uuid.uuid4().hex[:12]
+        rows = _merchant_rows(batch, routing).checkpoint()
+        path = f"{live_root}/merchants"
+        _write_batch(rows, path, batch_id, attempt)
+        _commit(spark, path, batch_id, attempt)
+        # Merchant batch ids are their own sequence: offset them past price batches.
+        _refresh_partials(spark, live_root, rows, MERCHANT_BATCH_OFFSET + batch_id, attempt)
 
     return write
 
@@ -179,6 +207,10 @@ def live_chain_min_prices(spark: SparkSession, live_root: str) -> DataFrame:
     partials = _read(spark, f"{live_root}/partials")
     if partials is None:
         raise FileNotFoundError(f"no live chain minima under {live_root}")
-    return partials.groupBy("comercio_bandera_nombre", "productos_ean").agg(
+    latest = partials.groupBy("inner_zip").agg(F.max("refreshed_at").alias("refreshed_at"))
+    current = partials.join(latest, ["inner_zip", "refreshed_at"], "left_semi").where(
+        F.col("productos_ean").isNotNull()
+    )
+    return current.groupBy("comercio_bandera_nombre", "productos_ean").agg(
         F.min("precio_minimo").alias("precio_minimo")
     )
