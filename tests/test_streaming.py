@@ -56,3 +56,70 @@ def test_quarantine_stream_restart(spark, scratch, sf001):
     got = spark.read.parquet(out)
     assert got.count() == got.select("line_id").distinct().count() > 0
     assert set(got.columns) == set(QUARANTINE_COLUMNS)
+
+
+def test_live_snapshot_and_chain_minima_equal_batch_definitions(spark, scratch, sf001):
+    from gondola.sources.extract import extract_merchants, extract_prices
+    from gondola.sources.feed import stream_table
+    from gondola.streaming.live import (
+        LIVE_PRICE_COLUMNS,
+        live_chain_min_prices,
+        live_prices,
+        start_live_merchants,
+        start_live_prices,
+    )
+
+    feed = Feed.read(spark, sf001)
+    out, ckpt = os.path.join(scratch, "live"), os.path.join(scratch, "ckpt")
+    start_live_merchants(spark, stream_table(spark, sf001, "feed_merchants"), feed.members, out, ckpt + "/m").awaitTermination()
+    start_live_prices(
+        spark, stream_table(spark, sf001, "feed_prices"), feed.members, out, ckpt + "/p", keep_partials=True
+    ).awaitTermination()
+    # A restart finds nothing new and changes nothing.
+    start_live_prices(
+        spark, stream_table(spark, sf001, "feed_prices"), feed.members, out, ckpt + "/p", keep_partials=True
+    ).awaitTermination()
+
+    lines = extract_prices(feed, None, lineage=("inner_zip", "feed_date"))
+    newest = lines.groupBy("inner_zip").agg(F.max("feed_date").alias("feed_date"))
+    expected = lines.join(newest, ["inner_zip", "feed_date"], "left_semi").select(*LIVE_PRICE_COLUMNS)
+    assert table(live_prices(spark, out)) == table(expected)
+
+    merchants = (
+        extract_merchants(feed, None, lineage=("inner_zip", "feed_date"))
+        .where("id_comercio IS NOT NULL AND id_bandera IS NOT NULL")
+        .select("inner_zip", "feed_date", "id_comercio", "id_bandera", "comercio_bandera_nombre")
+        .distinct()
+    )
+    counting = expected.where("productos_ean IS NOT NULL AND productos_precio_lista > 0")
+    want = (
+        counting.join(merchants, ["inner_zip", "feed_date", "id_comercio", "id_bandera"])
+        .groupBy("comercio_bandera_nombre", "productos_ean")
+        .agg(F.min("productos_precio_lista").alias("precio_minimo"))
+    )
+    assert table(live_chain_min_prices(spark, out)) == table(want)
+
+
+def test_late_lines_equal_brute_force(spark, scratch, sf001):
+    from gondola.sources.feed import stream_table
+    from gondola.streaming.feeds import read_late_lines, start_landings
+
+    out, ckpt = os.path.join(scratch, "late"), os.path.join(scratch, "ckpt")
+    start_landings(stream_table(spark, sf001, "feed_prices"), out, ckpt).awaitTermination()
+    got = table(read_late_lines(spark, out))
+    landings = (
+        Feed.read(spark, sf001).prices.groupBy("archive", "inner_zip", "published_at", "feed_date").count().collect()
+    )
+    expected = {}
+    for r in landings:
+        seen = [x["feed_date"] for x in landings if x["published_at"] < r["published_at"]]
+        if seen and r["feed_date"] < max(seen):
+            key = (r["archive"], r["inner_zip"])
+            prev = expected.get(key)
+            expected[key] = (
+                r["published_at"] if prev is None else min(prev[0], r["published_at"]),
+                r["count"] + (0 if prev is None else prev[1]),
+                max(seen) if prev is None else max(prev[2], max(seen)),
+            )
+    want = sorted(((k[0], k[1], *v) for k, v in expected.items()), key=repr)
+    assert got == want and want
