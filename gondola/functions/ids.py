@@ -18,8 +18,8 @@ from gondola.schema import ID_COLUMNS
 def clean_id(col: Column | str) -> Column:
     """Drop one trailing '.0', then map 'nan' to NULL; NULL stays NULL."""
     c = F.col(col) if isinstance(col, str) else col
-    # \z anchors at the very end; '$' would also match before a final newline.
-    stripped = F.regexp_replace(c, r"\.0\z", "")
+    # A suffix test and a substring, not a regex: this runs on every ID cell.
+    stripped = F.when(c.endswith(".0"), c.substr(F.lit(1), F.length(c) - 2)).otherwise(c)
     return F.when(stripped == F.lit("nan"), F.lit(None).cast("string")).otherwise(stripped)
 
 

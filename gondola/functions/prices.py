@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 # Trimmed text of a plain decimal price.
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
 
-# Leading and trailing white space.
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space trimmed from prices: space, tab, LF, VT, FF and CR.
+_SPACE_CHARS = " \t\n\u000b\f\r"
 
 # Quarantine reasons for a list price that cannot be used.
 REASON_MISSING = "missing"
@@ -28,7 +28,7 @@ def _col(col: Column | str) -> Column:
 
 
 def trimmed_price_text(col: Column | str) -> Column:
-    return F.regexp_replace(_col(col), _EDGE_SPACE, "")
+    return F.btrim(_col(col), F.lit(_SPACE_CHARS))
 
 
 def parse_price(col: Column | str) -> Column:

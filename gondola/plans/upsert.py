@@ -21,30 +21,26 @@ COLUMNS = (*BRANCH_PRODUCT_KEY, PRICE, "feed_date")
 
 
 def newest_per_key(rows: DataFrame) -> DataFrame:
-    """Per key, the row of the greatest feed_date (rows are unique per key and day)."""
-    pick = F.max_by(F.struct(F.col(PRICE), F.col("feed_date")), F.col("feed_date"))
+    """Per key, the lowest price of the greatest feed_date, in one aggregation.
+
+    ``min_by`` over the ordering (newest day first, then cheapest) combines
+    map-side, so the merge shuffles each key once.
+    """
+    order = F.struct(-F.unix_date("feed_date"), F.col(PRICE))
+    pick = F.min_by(F.struct(F.col(PRICE), F.col("feed_date")), order)
     return rows.groupBy(*BRANCH_PRODUCT_KEY).agg(pick.alias("r")).select(
         *BRANCH_PRODUCT_KEY, F.col(f"r.{PRICE}").alias(PRICE), F.col("r.feed_date").alias("feed_date")
     )
 
 
-def archive_key_prices(prices: DataFrame) -> DataFrame:
-    """Counting lines of one or more archives → lowest price per key and feed day."""
-    return (
-        keyed_prices(prices)
-        .groupBy(*BRANCH_PRODUCT_KEY, "feed_date")
-        .agg(F.min(PRICE).alias(PRICE))
-    )
-
-
 def upsert_current_prices(spark: SparkSession, table_root: str, prices: DataFrame) -> str:
     """Merge cleaned price lines (with feed_date) into the current-prices table; returns the new version."""
-    incoming = archive_key_prices(prices)
+    incoming = keyed_prices(prices).select(*COLUMNS)
     current = read_latest(spark, table_root)
     merged = newest_per_key(incoming if current is None else current.select(*COLUMNS).unionByName(incoming))
     latest = latest_version(spark, table_root)
     version = 0 if latest is None else latest[0] + 1
-    return write_version(merged.repartition(*[F.col(c) for c in BRANCH_PRODUCT_KEY]), table_root, version)
+    return write_version(merged, table_root, version)
 
 
 def current_prices(spark: SparkSession, table_root: str) -> DataFrame:

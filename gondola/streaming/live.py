@@ -52,7 +52,8 @@ COMMITS = "_commits"
 
 def _write_batch(df: DataFrame, path: str, batch_id: int, attempt: str, partition_by=("inner_zip", "feed_date")) -> None:
     target = f"{path}/batch_id={batch_id}/attempt={attempt}"
-    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
+    # One writer per partition value: a file per retailer ZIP and day, not per task.
+    df.repartition(*partition_by).write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
 
 
 def _commit(spark: SparkSession, path: str, batch_id: int, attempt: str) -> None:
