@@ -21,6 +21,7 @@ from gondola.functions.prices import is_valid_price
 from gondola.operators.chains import CHAIN, EAN, PRICE
 from gondola.operators.lookup import TOTAL_DECIMAL, round_total
 from gondola.operators.requests import unique_requests, valid_basket
+from gondola.operators.skew import salted_join
 from gondola.schema import TABLE_MERCHANTS, TABLE_PRICES
 from gondola.sources.extract import clean_price_columns
 from gondola.sources.feed import Feed
@@ -94,7 +95,9 @@ def asof_basket_comparison(baskets: DataFrame, feed: Feed) -> DataFrame:
     )
 
     t = F.col("requested_at")
-    offers = items.join(priced, ["day", EAN]).where((F.col("valid_from") <= t) & (t < F.col("valid_to")))
+    offers = salted_join(items, priced, ["day", EAN], ["request_id"]).where(
+        (F.col("valid_from") <= t) & (t < F.col("valid_to"))
+    )
     chained = offers.join(named, ["day", "id_comercio", "id_bandera"]).where(
         (F.col("m_from") <= t) & (t < F.col("m_to"))
     )

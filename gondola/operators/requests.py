@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from gondola.functions.text import like_contains_pattern_col, strip_text_col
 from gondola.operators.chains import CHAIN, EAN, PRICE, counting_lines
 from gondola.operators.lookup import DEFAULT_SEARCH_LIMIT, TOTAL_DECIMAL, round_total
+from gondola.operators.skew import salted_join
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -138,8 +139,9 @@ def batch_basket_comparison(baskets: DataFrame, chain_prices: DataFrame) -> Data
     minima = _requested_chain_minima(chain_prices, items).select(
         CHAIN, F.col(EAN).alias("ean"), F.col("precio_minimo").cast(TOTAL_DECIMAL).alias("m")
     )
+    # Popular EANs sit in many baskets: salt the item side of the join.
     per_chain = (
-        items.join(minima, "ean")
+        salted_join(items, minima, ["ean"], ["request_id"])
         .groupBy("request_id", CHAIN)
         .agg(F.sum("m").alias("t"), F.count(F.lit(1)).alias("found"), F.first("n_items").alias("n_items"))
         .where(F.col("found") == F.col("n_items"))
@@ -200,7 +202,7 @@ def batch_product_detail(details: DataFrame, prices: DataFrame, merchants: DataF
         F.col(CHAIN).asc_nulls_last(),
         F.col("productos_descripcion").asc_nulls_last(),
     )
-    return req.join(minima, "ean").select(
+    return salted_join(req, minima, ["ean"], ["request_id"]).select(
         "request_id",
         F.row_number().over(w).cast("int").alias("result_rank"),
         CHAIN,
