@@ -110,6 +110,12 @@ def basket_comparison_dedupe(spark: SparkSession, root: str) -> DataFrame:
     return lookup.basket_comparison(snap.prices, snap.merchants, [*basket, basket[0], None], dedupe=True)
 
 
+def store_basket_comparison(spark: SparkSession, root: str) -> DataFrame:
+    basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
+    snap = _lookup_snapshot(spark, root, basket)
+    return lookup.store_basket_comparison(snap.prices, snap.merchants, basket)
+
+
 # ------------------------------------------------------------ chain statistics
 
 
@@ -315,6 +321,10 @@ def cheapest_price_history(spark: SparkSession, root: str) -> DataFrame:
     return history.cheapest_price_history(history.chain_min_price_history(Feed.read(spark, root)))
 
 
+def chain_price_index_history(spark: SparkSession, root: str) -> DataFrame:
+    return history.chain_price_index_history(history.chain_min_price_history(Feed.read(spark, root)))
+
+
 def daily_basket_trend(spark: SparkSession, root: str) -> DataFrame:
     feed = Feed.read(spark, root)
     basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)

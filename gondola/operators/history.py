@@ -125,3 +125,15 @@ def merchant_name_changes(feed: Feed) -> DataFrame:
         .where(F.col("has_prev") & ~F.col("old_name").eqNullSafe(F.col("name")))
         .select("id_comercio", "id_bandera", "feed_date", "old_name", F.col("name").alias("new_name"))
     )
+
+
+def chain_price_index_history(history: DataFrame) -> DataFrame:
+    """Per feed day and chain: mean ratio of its price to the day's cheapest chain, over shared EANs."""
+    per_day = history.groupBy("feed_date", EAN).agg(
+        F.min("precio_minimo").alias("best"), F.count(F.lit(1)).alias("n_chains")
+    )
+    shared = history.join(per_day, ["feed_date", EAN]).where(F.col("n_chains") >= 2)
+    return shared.groupBy("feed_date", CHAIN).agg(
+        F.avg(F.col("precio_minimo") / F.col("best")).alias("price_index"),
+        F.count(F.lit(1)).alias("products"),
+    )

@@ -96,3 +96,41 @@ def basket_comparison(
         )
         .orderBy(*_nulls_last_order("total_carrito", CHAIN))
     )
+
+
+BRANCH_KEY = ("id_comercio", "id_bandera", "id_sucursal")
+
+
+def store_basket_comparison(prices: DataFrame, merchants: DataFrame, eans: list[str | None]) -> DataFrame:
+    """Single branches stocking every basket item, by total of their own cheapest prices.
+
+    Same counting rules as ``basket_comparison`` (valid price, known merchant
+    pair, a repeated or NULL item leaves no branch), but the basket is priced
+    per branch - the store a shopper actually walks into - instead of pooling
+    all branches of a chain.  Lines without a branch ID are left out.
+    """
+    eans = list(eans or [])
+    if any(e is not None and not isinstance(e, str) for e in eans):
+        raise TypeError("basket EANs must be strings")
+    wanted = sorted({e for e in eans if e is not None})
+    required = len(eans)
+    lines = prices.where(F.col(EAN).isin(wanted)) if wanted else prices.where(F.lit(False))
+    lines = lines.where(F.col("id_sucursal").isNotNull())
+    per_item = (
+        counting_lines(lines, merchants)
+        .groupBy(*BRANCH_KEY, CHAIN, EAN)
+        .agg(F.min(PRICE).cast(TOTAL_DECIMAL).alias("item_min"))
+    )
+    per_store = per_item.groupBy(*BRANCH_KEY, CHAIN).agg(
+        F.sum("item_min").alias("total"), F.count(F.lit(1)).alias("productos_encontrados")
+    )
+    return (
+        per_store.where((F.col("productos_encontrados") == F.lit(required)) & F.lit(required > 0))
+        .select(
+            *BRANCH_KEY,
+            CHAIN,
+            round_total(F.col("total")).alias("total_carrito"),
+            F.col("productos_encontrados").cast("long").alias("productos_encontrados"),
+        )
+        .orderBy(*_nulls_last_order("total_carrito", CHAIN, *BRANCH_KEY))
+    )

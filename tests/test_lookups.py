@@ -112,3 +112,13 @@ def test_search_ignores_repeated_lines(tables):
     assert rows(lookup.basket_comparison(p.unionByName(p), m.unionByName(m), [A, B])) == rows(
         lookup.basket_comparison(p, m, [A, B])
     )
+
+
+def test_store_basket_prices_each_branch_alone(tables):
+    p, m = tables
+    assert rows(lookup.store_basket_comparison(p, m, [A, B])) == [
+        ("4", "1", "50", None, 140.75, 2),
+        ("1", "1", "10", "Alfa", 150.25, 2),
+        ("1", "1", "11", "Alfa", 150.50, 2),
+    ]
+    assert rows(lookup.store_basket_comparison(p, m, [A, A])) == []
