@@ -165,6 +165,11 @@ def approx_distinct_products_per_chain(spark: SparkSession, root: str) -> DataFr
     return chains.approx_distinct_products_per_chain(snap.prices, snap.merchants)
 
 
+def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    _, _, snap = _current(spark, root)
+    return chains.price_outliers(snap.prices, snap.merchants)
+
+
 def approx_price_quantiles_per_product(spark: SparkSession, root: str) -> DataFrame:
     _, _, snap = _current(spark, root)
     return chains.approx_price_quantiles_per_product(snap.prices)
@@ -174,7 +179,9 @@ def approx_price_quantiles_per_product(spark: SparkSession, root: str) -> DataFr
 
 
 def inner_zip_worklist(spark: SparkSession, root: str) -> DataFrame:
-    return worklist_of(Feed.read(spark, root).members)
+    from gondola.sources.routing import checked_worklist
+
+    return checked_worklist(Feed.read(spark, root).members)
 
 
 def member_routing(spark: SparkSession, root: str) -> DataFrame:

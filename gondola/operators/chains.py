@@ -210,3 +210,33 @@ def approx_price_quantiles_per_product(prices: DataFrame, accuracy: int = 10000)
         F.count(F.lit(1)).alias("lines"),
         F.percentile_approx(PRICE, [0.5, 0.9], accuracy).alias("q"),
     ).select(EAN, "lines", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+def price_outliers(prices: DataFrame, merchants: DataFrame, factor: float = 5.0, accuracy: int = 10000) -> DataFrame:
+    """Counting lines priced more than ``factor`` times above or below their EAN's median.
+
+    The median per EAN is a mergeable quantile sketch over all valid lines
+    (rank error at most n/accuracy, exact up to ``accuracy`` lines), so
+    typing slips in retailer files - a missing decimal point, a price per
+    gram - stand out without sorting any EAN's lines in one task.  The
+    line-to-median join is salted: a hot EAN is spread over many tasks.
+    """
+    from gondola.operators.skew import salted_join
+
+    medians = priced_lines(prices).groupBy(EAN).agg(
+        F.percentile_approx(PRICE, 0.5, accuracy).alias("median_price")
+    )
+    lines = counting_lines(prices, merchants)
+    joined = salted_join(lines, medians, [EAN], ["id_comercio", "id_bandera", "id_sucursal"])
+    ratio = F.col(PRICE) / F.col("median_price")
+    return joined.where((ratio > factor) | (ratio < 1.0 / factor)).select(
+        CHAIN,
+        "id_comercio",
+        "id_bandera",
+        "id_sucursal",
+        EAN,
+        "productos_descripcion",
+        PRICE,
+        "median_price",
+        ratio.alias("ratio"),
+    )

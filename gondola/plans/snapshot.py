@@ -117,6 +117,7 @@ def publish_snapshot(
     archive: str,
     tables: Snapshot,
     side_tables: dict[str, DataFrame] | None = None,
+    stage: bool = True,
 ) -> DataFrame:
     """Write the three tables as one snapshot and mark it published.
 
@@ -130,7 +131,7 @@ def publish_snapshot(
     location = f"{root}/{SNAPSHOTS}/{seq:08d}-{archive}-{uuid.uuid4().hex[:8]}"
     # Stage the decoded rows once: range partitioning samples its input first,
     # and the staged row count sizes the clustered files.
-    prices = tables.prices.checkpoint()
+    prices = tables.prices.checkpoint() if stage else tables.prices
     files = max(1, -(-prices.count() // ROWS_PER_FILE))
     (
         cluster_by_ean(prices, files)
@@ -208,6 +209,13 @@ def load_snapshot(spark: SparkSession, archive_location: str, root: str) -> Data
     """
     feed = archive_feed(spark, archive_location)
     validate_archive(feed)
+    # Decode every member once; the tables, quarantine and audit all read the staged lines.
+    feed = Feed(
+        members=feed.members,
+        prices=feed.prices.checkpoint(),
+        branches=feed.branches.checkpoint(),
+        merchants=feed.merchants.checkpoint(),
+    )
     names = [r["archive"] for r in feed.members.select("archive").distinct().collect()]
     if len(names) != 1:
         raise ArchiveRejected(f"expected one archive at {archive_location}, found {len(names)}")
@@ -221,7 +229,7 @@ def load_snapshot(spark: SparkSession, archive_location: str, root: str) -> Data
         QUARANTINE: price_quarantine(routed_price_lines(feed, archive)).drop("archive"),
         LOAD_AUDIT: snapshot_load_audit(feed, archive),
     }
-    return publish_snapshot(spark, root, archive, tables, side)
+    return publish_snapshot(spark, root, archive, tables, side, stage=False)
 
 
 def ean_point_lookup(spark: SparkSession, root: str, ean: str | None) -> DataFrame:

@@ -58,6 +58,26 @@ def inner_zip_worklist(members: DataFrame, archive: str | None = None) -> DataFr
     )
 
 
+class NoRetailerZips(ValueError):
+    """An archive without any retailer ZIP: there is nothing to load."""
+
+
+def checked_worklist(members: DataFrame, archive: str | None = None) -> DataFrame:
+    """``inner_zip_worklist``, raising when an archive has no retailer ZIP at all."""
+    work = inner_zip_worklist(members, archive)
+    listed = members if archive is None else members.where(F.col("archive") == F.lit(archive))
+    empty = (
+        listed.select("archive").distinct().join(work.select("archive").distinct(), "archive", "left_anti")
+        .limit(10)
+        .collect()
+    )
+    if archive is not None and not listed.limit(1).collect():
+        raise NoRetailerZips(f"archive {archive} is not listed")
+    if empty:
+        raise NoRetailerZips("no retailer ZIP in: " + ", ".join(r["archive"] for r in empty))
+    return work
+
+
 def routing_kinds(path: Column) -> Column:
     """Array of the tables a member path is a candidate for."""
     name = base_name(path)

@@ -132,3 +132,25 @@ def test_top_terms_bounds(spark, sf001):
             assert term not in top
     for term, est in top.items():
         assert abs(est - freq[term]) <= 0.005 * total
+
+
+def test_price_outliers_equal_brute_force(snap):
+    got = sorted(
+        (r["productos_ean"], r["id_sucursal"], r["productos_precio_lista"], r["median_price"])
+        for r in chains.price_outliers(snap.prices, snap.merchants).collect()
+    )
+    valid = snap.prices.where("productos_ean IS NOT NULL AND productos_precio_lista > 0")
+    values = {}
+    for r in valid.select("productos_ean", "productos_precio_lista").collect():
+        values.setdefault(r[0], []).append(r[1])
+    median = {}
+    for ean, xs in values.items():
+        xs = sorted(xs)
+        median[ean] = xs[math.ceil(0.5 * len(xs)) - 1]
+    lines = chains.counting_lines(snap.prices, snap.merchants).collect()
+    want = sorted(
+        (r["productos_ean"], r["id_sucursal"], r["productos_precio_lista"], median[r["productos_ean"]])
+        for r in lines
+        if not (0.2 <= r["productos_precio_lista"] / median[r["productos_ean"]] <= 5.0)
+    )
+    assert got == want
