@@ -227,8 +227,8 @@ def _pattern_key(text: Column) -> Column:
     return F.substring(longest, 1, GRAM)
 
 
-def _grams(text: Column) -> Column:
-    """Distinct 1-, 2- and 3-character substrings of a text."""
+def _grams(text: Column, lengths: list[int]) -> Column:
+    """Distinct substrings of a text with the given lengths (1 to GRAM characters)."""
     n = F.char_length(text)
 
     def ngrams(k: int) -> Column:
@@ -237,7 +237,8 @@ def _grams(text: Column) -> Column:
             F.transform(F.sequence(F.lit(1), n - k + 1), lambda i: F.substring(text, i, k)),
         ).otherwise(F.array().cast("array<string>"))
 
-    return F.array_distinct(F.concat(ngrams(1), ngrams(2), ngrams(3)))
+    parts = [ngrams(k) for k in lengths]
+    return F.array_distinct(parts[0] if len(parts) == 1 else F.concat(*parts))
 
 
 def search_patterns(searches: DataFrame) -> DataFrame:
@@ -271,10 +272,16 @@ def search_matches(patterns: DataFrame, prices: DataFrame) -> DataFrame:
     )
     keyed_terms = terms.where(F.col("key") != "")
     wanted_keys = keyed_terms.select("key").distinct()
-    product_grams = products.select(
-        EAN, "productos_descripcion", F.explode(_grams(F.col("lower_desc"))).alias("key")
-    ).join(wanted_keys, "key", "left_semi")
-    by_key = keyed_terms.join(product_grams, "key").select("term", EAN, "productos_descripcion")
+    # Only the key lengths in use (at most GRAM values) are cut from descriptions.
+    lengths = sorted(r[0] for r in wanted_keys.select(F.char_length("key")).distinct().collect())
+    if lengths:
+        product_grams = products.select(
+            EAN, "productos_descripcion", F.explode(_grams(F.col("lower_desc"), lengths)).alias("key")
+        ).join(wanted_keys, "key", "left_semi")
+        by_key = keyed_terms.join(product_grams, "key").select("term", EAN, "productos_descripcion")
+    else:
+        by_key = keyed_terms.select("term", F.lit(None).cast("string").alias(EAN),
+                                    F.lit(None).cast("string").alias("productos_descripcion")).where(F.lit(False))
 
     wild_terms = terms.where(F.col("key") == "")
     max_len = wild_terms.agg(F.coalesce(F.max("min_len"), F.lit(0))).scalar()
