@@ -18,4 +18,13 @@ Subpackages:
 * ``gondola.streaming`` - Structured Streaming versions of the live jobs.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# Functions that run inside tasks (archive and file decoding, text folding)
+# travel with the task instead of being imported on the executor, so the
+# package does not have to be installed on worker machines.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
