@@ -5,6 +5,7 @@ cur AS (SELECT archive FROM archives ORDER BY d DESC, archive DESC LIMIT 1),
 prev AS (SELECT archive FROM archives ORDER BY d DESC, archive DESC LIMIT 1 OFFSET 1),
 outer_zips AS (
   SELECT * FROM feed_members WHERE member_path IS NULL AND ends_with(inner_zip, '.zip')
+  QUALIFY row_number() OVER (PARTITION BY archive, inner_zip ORDER BY header IS NOT NULL, entry_order) = 1
 ),
 cand AS (
   SELECT archive, inner_zip, member_path, entry_order, header,

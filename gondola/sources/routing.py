@@ -33,7 +33,20 @@ def base_name(path: Column) -> Column:
 
 
 def outer_entries(members: DataFrame) -> DataFrame:
-    return members.where(F.col("member_path").isNull())
+    """One row per outer entry (rows without a member path).
+
+    A listing row with a header but no member path is a damaged member row,
+    not an outer entry, so for each (archive, inner_zip) the header-less row
+    with the smallest position is kept.
+    """
+    rows = members.where(F.col("member_path").isNull())
+    pick = F.min_by(
+        F.struct(*[F.col(c) for c in members.columns]),
+        F.struct(F.col("header").isNotNull(), F.col("entry_order")),
+    )
+    return rows.groupBy("archive", "inner_zip").agg(pick.alias("e")).select(
+        *[F.col(f"e.{c}").alias(c) for c in members.columns]
+    )
 
 
 def retailer_zips(members: DataFrame) -> DataFrame:
