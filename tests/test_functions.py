@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from gondola.functions.ids import clean_id
 from gondola.functions.prices import parse_price, price_problem
