@@ -23,3 +23,17 @@ def salted_join(
     salted = large.withColumn(_SALT, F.pmod(F.xxhash64(*salt_from), F.lit(salts)).cast("int"))
     replicated = small.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(replicated, [*keys, _SALT], how).drop(_SALT)
+
+
+# Largest side, in rows, that may be broadcast on the strength of a count.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after counting at most ``max_rows + 1`` of its rows.
+
+    Beyond the bound the frame is returned unmarked and the planner picks a
+    shuffle join.  Meant for sides whose size is bounded by the archive
+    listing (routing, commit marks), checked once per query start.
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

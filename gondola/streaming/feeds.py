@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gondola.operators.feed_audit import price_quarantine
+from gondola.operators.skew import broadcast_if_small
 from gondola.plans.versions import read_latest, write_version
 from gondola.schema import TABLE_PRICES
 from gondola.sources.routing import routed_members
@@ -18,11 +19,11 @@ def start_price_quarantine(
 ):
     """Append routed price lines with an unusable list price to ``out_path``.
 
-    A stream-static join with the (small, broadcast) routing keeps only the
-    members the loader reads; Spark's file sink commits each batch exactly
+    A stream-static join with the routing (one row per retailer ZIP, broadcast
+    after a size check) keeps only the members the loader reads; Spark's file sink commits each batch exactly
     once, so a restart neither loses nor repeats lines.
     """
-    routing = F.broadcast(routed_members(members, TABLE_PRICES))
+    routing = broadcast_if_small(routed_members(members, TABLE_PRICES).checkpoint())
     routed = price_lines.join(routing, ["archive", "inner_zip", "member_path"], "left_semi")
     quarantined = price_quarantine(routed).select(*QUARANTINE_COLUMNS)
     writer = (

@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 
 from gondola.functions.ids import clean_id
 from gondola.functions.prices import is_valid_price
+from gondola.operators.skew import broadcast_if_small
 from gondola.schema import TABLE_MERCHANTS, TABLE_PRICES
 from gondola.sources.extract import clean_price_columns
 from gondola.sources.routing import routed_members
@@ -69,7 +70,7 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
     except AnalysisException:
         return None
     chosen = commits.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    return data.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+    return data.join(broadcast_if_small(chosen), ["batch_id", "attempt"], "left_semi")
 
 
 def newest_days(lines: DataFrame) -> DataFrame:
@@ -169,7 +170,7 @@ def _merchant_batch_writer(spark: SparkSession, routing: DataFrame, live_root: s
 
 
 def _routing(members: DataFrame, kind: str) -> DataFrame:
-    return F.broadcast(routed_members(members, kind))
+    return broadcast_if_small(routed_members(members, kind).checkpoint())
 
 
 def start_live_prices(
