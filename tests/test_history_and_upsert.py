@@ -26,6 +26,7 @@ def table(df):
 
 
 def test_upsert_newer_days_win_and_late_archives_never_overwrite(spark, scratch):
+    # Made-up branch prices over three feed days.
     root = os.path.join(scratch, "current")
     d1 = day(spark, [("1", "1", "1", "A", 10.0), ("1", "1", "1", "A", 9.0), ("1", "1", "1", "B", 5.0)], D1)
     d2 = day(spark, [("1", "1", "1", "A", 11.0), ("1", "1", "1", "C", 0.0), (None, "1", "1", "D", 3.0)], D2)
@@ -62,6 +63,7 @@ def test_upsert_equals_one_shot_aggregation(spark, scratch, sf001):
 
 
 def test_price_changes(spark):
+    # Made-up branch prices for two feed days.
     old = day(spark, [("1", "1", "1", "A", 10.0), ("1", "1", "1", "A", 8.0), ("1", "1", "1", "B", 5.0)], D1)
     new = day(spark, [("1", "1", "1", "A", 10.0), ("1", "1", "1", "B", 5.0), ("1", "1", "1", "C", 1.0)], D2)
     got = table(price_changes_between_archives(old, new))
