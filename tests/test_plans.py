@@ -40,3 +40,14 @@ def test_basket_broadcasts_small_sides_and_runs_no_python(snap):
 def test_chain_minima_aggregate_partially_before_the_shuffle(snap):
     plan = plan_of(chains.chain_min_prices(snap.prices, snap.merchants))
     assert plan.count("HashAggregate") >= 2
+
+
+@pytest.mark.parametrize("build", ["search", "detail"])
+def test_search_and_detail_run_no_python(snap, build):
+    if build == "search":
+        df = lookup.product_search(snap.prices, "leche")
+    else:
+        df = lookup.product_price_detail(snap.prices, snap.merchants, "7793694015728")
+    plan = plan_of(df)
+    assert "Python" not in plan
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
