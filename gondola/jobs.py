@@ -87,23 +87,27 @@ def _current_chain_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_search(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose description contains the default phrase, first 30 by description (current snapshot)."""
     _, _, snap = _current(spark, root)
     return lookup.product_search(snap.prices, DEFAULT_SEARCH_TEXT)
 
 
 def product_price_detail(spark: SparkSession, root: str) -> DataFrame:
+    """The most requested product's cheapest valid price per chain and description spelling."""
     ean = most_requested_ean(RequestLogs.read(spark, root).details)
     snap = _lookup_snapshot(spark, root, [ean])
     return lookup.product_price_detail(snap.prices, snap.merchants, ean)
 
 
 def basket_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Chains ranked by the cost of the most requested basket, keeping chains that stock every item."""
     basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
     snap = _lookup_snapshot(spark, root, basket)
     return lookup.basket_comparison(snap.prices, snap.merchants, basket)
 
 
 def basket_comparison_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """Basket comparison after reducing a basket with repeats and a NULL slot to its distinct items."""
     basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
     snap = _lookup_snapshot(spark, root, basket)
     # A basket as users send it: items repeated and a NULL slot.
@@ -111,6 +115,7 @@ def basket_comparison_dedupe(spark: SparkSession, root: str) -> DataFrame:
 
 
 def store_basket_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Single branches ranked by the cost of the most requested basket."""
     basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
     snap = _lookup_snapshot(spark, root, basket)
     return lookup.store_basket_comparison(snap.prices, snap.merchants, basket)
@@ -120,57 +125,69 @@ def store_basket_comparison(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chain_min_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest valid price and branch count per chain and EAN in the current snapshot."""
     return _current_chain_prices(spark, root)
 
 
 def cheapest_chain_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Per EAN, the chain or chains at the lowest price and how many chains sell it."""
     return chains.cheapest_chain_per_product(_current_chain_prices(spark, root))
 
 
 def product_chain_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per EAN, how many chains and branches offer it at a valid price."""
     _, _, snap = _current(spark, root)
     return chains.product_chain_coverage(snap.prices, snap.merchants)
 
 
 def price_spread_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Lowest and highest chain price of EANs sold by two or more chains."""
     return chains.price_spread_per_product(_current_chain_prices(spark, root))
 
 
 def chain_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """Each chain's mean price ratio to the cheapest chain over shared EANs."""
     return chains.chain_price_index(_current_chain_prices(spark, root))
 
 
 def split_basket_cost(spark: SparkSession, root: str) -> DataFrame:
+    """Cheapest chain for each item of the most requested basket, buying items separately."""
     basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
     snap = _lookup_snapshot(spark, root, basket)
     return chains.split_basket_cost(chains.chain_min_price(snap.prices, snap.merchants), basket)
 
 
 def promotion_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain, valid lines with a first promotion below list price and the mean discount."""
     _, _, snap = _current(spark, root)
     return chains.promotion_summary(snap.prices, snap.merchants)
 
 
 def chain_pair_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Shared EANs and Jaccard overlap for every pair of chains."""
     return chains.chain_pair_overlap(_current_chain_prices(spark, root))
 
 
 def chain_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per chain, joined price lines, valid products and complete branch IDs."""
     _, _, snap = _current(spark, root)
     return chains.chain_product_counts(snap.prices, snap.merchants)
 
 
 def approx_distinct_products_per_chain(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct valid products per chain."""
     _, _, snap = _current(spark, root)
     return chains.approx_distinct_products_per_chain(snap.prices, snap.merchants)
 
 
 def price_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Valid lines priced over five times above or below their EAN's median."""
     _, _, snap = _current(spark, root)
     return chains.price_outliers(snap.prices, snap.merchants)
 
 
 def approx_price_quantiles_per_product(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch median and 90th percentile of each EAN's valid list prices."""
     _, _, snap = _current(spark, root)
     return chains.approx_price_quantiles_per_product(snap.prices)
 
@@ -179,87 +196,105 @@ def approx_price_quantiles_per_product(spark: SparkSession, root: str) -> DataFr
 
 
 def inner_zip_worklist(spark: SparkSession, root: str) -> DataFrame:
+    """Retailer ZIPs of every archive numbered in archive order; an archive without any is an error."""
     from gondola.sources.routing import checked_worklist
 
     return checked_worklist(Feed.read(spark, root).members)
 
 
 def member_routing(spark: SparkSession, root: str) -> DataFrame:
+    """The member file read as merchants, branches and prices in each retailer ZIP."""
     return routing_of(Feed.read(spark, root).members).select(
         "archive", "inner_zip", "table_kind", "member_path", "entry_order"
     )
 
 
 def feed_manifest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every archive entry with its normalised header, routed table and line count."""
     return feed_audit.feed_manifest_audit(Feed.read(spark, root))
 
 
 def header_conformance(spark: SparkSession, root: str) -> DataFrame:
+    """Allow-listed columns missing from, and extra columns in, each routed member's header."""
     return feed_audit.header_conformance(Feed.read(spark, root).members)
 
 
 def archive_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Problems that block (or warn about) loading each archive."""
     return feed_audit.archive_validation(Feed.read(spark, root).members)
 
 
 def late_inner_zips(spark: SparkSession, root: str) -> DataFrame:
+    """Retailer ZIPs that landed after their feed day ended, and how many hours late."""
     return feed_audit.late_inner_zips(Feed.read(spark, root).members)
 
 
 def archive_freshness(spark: SparkSession, root: str) -> DataFrame:
+    """Per archive: retailer ZIP count, first and last landing, late landings."""
     return feed_audit.archive_freshness(Feed.read(spark, root).members)
 
 
 def stale_member_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Price lines in members the load never reads, per member."""
     return feed_audit.stale_member_lines(Feed.read(spark, root))
 
 
 def id_cleaning(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw identifier value per column with its cleaned form and line count."""
     return feed_audit.id_cleaning(Feed.read(spark, root))
 
 
 def duplicate_price_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Price lines of the current archive repeated verbatim within a retailer ZIP."""
     feed = Feed.read(spark, root)
     return feed_audit.duplicate_price_lines(feed, current_archive(feed))
 
 
 def orphan_price_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Price lines whose merchant pair no merchant line of the archive carries."""
     feed = Feed.read(spark, root)
     return feed_audit.orphan_price_lines(feed, current_archive(feed))
 
 
 def price_lines_without_branch(spark: SparkSession, root: str) -> DataFrame:
+    """Price lines naming a branch missing from the archive's branch files."""
     feed = Feed.read(spark, root)
     return feed_audit.price_lines_without_branch(feed, current_archive(feed))
 
 
 def branches_without_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Branches of the current archive with no usable price."""
     feed = Feed.read(spark, root)
     return feed_audit.branches_without_prices(feed, current_archive(feed))
 
 
 def shared_chain_names(spark: SparkSession, root: str) -> DataFrame:
+    """Chain names carried by more than one merchant pair."""
     feed = Feed.read(spark, root)
     return feed_audit.shared_chain_names(feed, current_archive(feed))
 
 
 def description_variants(spark: SparkSession, root: str) -> DataFrame:
+    """EANs with more than one description spelling in the current snapshot."""
     _, _, snap = _current(spark, root)
     return feed_audit.description_variants(snap.prices)
 
 
 def price_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Routed price lines of the current archive whose list price is unusable, with the reason."""
     feed = Feed.read(spark, root)
     lines = feed_audit.routed_price_lines(feed, current_archive(feed))
     return feed_audit.price_quarantine(lines).drop("archive")
 
 
 def snapshot_load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per retailer ZIP: lines loaded, prices nulled, IDs changed and lines skipped."""
     feed = Feed.read(spark, root)
     return feed_audit.snapshot_load_audit(feed, current_archive(feed))
 
 
 def feed_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first five raw lines of the first retailer ZIP's price file."""
     feed = Feed.read(spark, root)
     archive = current_archive(feed)
     first = worklist_of(feed.members, archive).where(F.col("work_index") == 0).first()
@@ -267,30 +302,36 @@ def feed_preview(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """EAN, description, brand and product ID of every routed price line."""
     feed = Feed.read(spark, root)
     return feed_audit.product_attributes(feed, current_archive(feed))
 
 
 def brand_product_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct products and lines per brand as written."""
     feed = Feed.read(spark, root)
     return feed_audit.brand_product_counts(feed_audit.product_attributes(feed, current_archive(feed)))
 
 
 def approx_distinct_eans_per_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Sketch estimate of distinct EANs listed by each archive."""
     return feed_audit.approx_distinct_eans_per_archive(Feed.read(spark, root))
 
 
 def price_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned, typed price table of the current archive with its retailer ZIP."""
     feed = Feed.read(spark, root)
     return extract_prices(feed, current_archive(feed))
 
 
 def branch_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned branch table of the current archive."""
     feed = Feed.read(spark, root)
     return extract_branches(feed, current_archive(feed))
 
 
 def merchant_extract(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned merchant table of the current archive, all columns."""
     feed = Feed.read(spark, root)
     return extract_merchants(feed, current_archive(feed))
 
@@ -299,6 +340,7 @@ def merchant_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_changes_between_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Branch-product prices that changed between the previous and current archive."""
     feed = Feed.read(spark, root)
     old, new = previous_and_current(feed)
     return history.price_changes_between_archives(
@@ -307,6 +349,7 @@ def price_changes_between_archives(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assortment_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Products each chain started or stopped offering between the two newest archives."""
     feed = Feed.read(spark, root)
     old, new = previous_and_current(feed)
     a, b = snapshot_from_feed(feed, old), snapshot_from_feed(feed, new)
@@ -325,20 +368,24 @@ def chain_min_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def cheapest_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Per EAN and feed day, the lowest chain price and how many chains offered it."""
     return history.cheapest_price_history(history.chain_min_price_history(Feed.read(spark, root)))
 
 
 def chain_price_index_history(spark: SparkSession, root: str) -> DataFrame:
+    """The chain price index for every feed day."""
     return history.chain_price_index_history(history.chain_min_price_history(Feed.read(spark, root)))
 
 
 def daily_basket_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The most requested basket's cost per chain for every feed day."""
     feed = Feed.read(spark, root)
     basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
     return history.daily_basket_trend(feed, basket)
 
 
 def merchant_name_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Banner renames between consecutive archives."""
     return history.merchant_name_changes(Feed.read(spark, root))
 
 
@@ -346,51 +393,61 @@ def merchant_name_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_term_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """How often each search phrase was asked, with first and last time seen."""
     return requests.search_term_frequency(RequestLogs.read(spark, root).searches)
 
 
 def approx_top_search_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Search phrases asked in more than 1% of searches."""
     return requests.approx_top_search_terms(RequestLogs.read(spark, root).searches)
 
 
 def request_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Search, basket and detail calls per UTC hour."""
     logs = RequestLogs.read(spark, root)
     return requests.request_volume_by_hour(logs.searches, logs.baskets, logs.details)
 
 
 def basket_item_popularity(spark: SparkSession, root: str) -> DataFrame:
+    """How often each EAN is put in baskets and how many chains offer it."""
     return requests.basket_item_popularity(
         RequestLogs.read(spark, root).baskets, _current_chain_prices(spark, root)
     )
 
 
 def unknown_requested_eans(spark: SparkSession, root: str) -> DataFrame:
+    """Requested EANs that no price line of the current snapshot carries."""
     logs = RequestLogs.read(spark, root)
     _, _, snap = _current(spark, root)
     return requests.unknown_requested_eans(logs.baskets, logs.details, snap.prices)
 
 
 def batch_basket_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged basket answered against the current snapshot, ranked per request."""
     _, _, snap = _current(spark, root)
     cp = chains.chain_min_price(snap.prices, snap.merchants)
     return requests.batch_basket_comparison(RequestLogs.read(spark, root).baskets, cp)
 
 
 def basket_savings(spark: SparkSession, root: str) -> DataFrame:
+    """Per logged basket, the gap between the cheapest and dearest complete chain."""
     return requests.basket_savings(batch_basket_comparison(spark, root))
 
 
 def batch_product_detail(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged product-detail call answered against the current snapshot."""
     _, _, snap = _current(spark, root)
     return requests.batch_product_detail(RequestLogs.read(spark, root).details, snap.prices, snap.merchants)
 
 
 def batch_product_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged search answered against the current snapshot, ranked per request."""
     _, _, snap = _current(spark, root)
     return requests.batch_product_search(RequestLogs.read(spark, root).searches, snap.prices)
 
 
 def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
+    """Logged non-blank searches that match no product."""
     _, _, snap = _current(spark, root)
     return requests.zero_result_searches(RequestLogs.read(spark, root).searches, snap.prices)
 
@@ -399,6 +456,7 @@ def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current archive's three tables as one snapshot; one row per table with its row count."""
     from gondola.plans.snapshot import publish_snapshot
     from gondola.plans.storage import fresh_dir
 
@@ -408,6 +466,7 @@ def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ean_point_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current snapshot clustered by EAN, then fetch every stored row of the most requested EAN."""
     from gondola.plans.snapshot import ean_point_lookup as lookup_ean
     from gondola.plans.snapshot import publish_snapshot
     from gondola.plans.storage import fresh_dir
@@ -437,6 +496,7 @@ def current_prices_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ean_description_components(spark: SparkSession, root: str) -> DataFrame:
+    """EANs linked by shared folded descriptions, grouped into connected components."""
     from gondola.operators.components import ean_description_components as components
 
     _, _, snap = _current(spark, root)
@@ -454,6 +514,7 @@ def _stream_dirs(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def streaming_request_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly request counts kept by a checkpointed stream over the logs."""
     from gondola.sources.feed import stream_table
     from gondola.streaming.requests import read_request_counts, start_request_counts
 
@@ -470,6 +531,7 @@ def streaming_request_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_price_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable price lines appended to a table by a checkpointed stream."""
     from gondola.sources.feed import stream_table
     from gondola.streaming.feeds import start_price_quarantine
 
@@ -481,6 +543,7 @@ def streaming_price_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_late_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Retailer ZIPs whose lines arrived after a newer feed day, from a stream."""
     from gondola.sources.feed import stream_table
     from gondola.streaming.feeds import read_late_lines, start_landings
 
@@ -491,6 +554,7 @@ def streaming_late_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The live price snapshot kept by a stream: each retailer's newest feed day."""
     from gondola.sources.feed import stream_table
     from gondola.streaming.live import live_prices, start_live_prices
 
@@ -502,6 +566,7 @@ def live_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def streaming_chain_min_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Chain minima over the live snapshot, kept up to date by streams."""
     from gondola.sources.feed import stream_table
     from gondola.streaming.live import live_chain_min_prices, start_live_merchants, start_live_prices
 
@@ -517,6 +582,7 @@ def streaming_chain_min_prices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def asof_basket_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Every logged basket answered against the prices live when it was asked."""
     from gondola.operators.asof import asof_basket_comparison as asof
 
     return asof(RequestLogs.read(spark, root).baskets, Feed.read(spark, root))
