@@ -37,7 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     registry = available_jobs()
     if args.list:
-        print("\n".join(sorted(registry)))
+        for name in sorted(registry):
+            summary = (registry[name].__doc__ or "").strip().split("\n")[0]
+            print(f"{name:38s} {summary}")
         return 0
     if not (args.job and args.root and args.out):
         parser.error("JOB, ROOT and OUT are required")
