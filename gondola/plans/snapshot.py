@@ -153,17 +153,25 @@ def publish_snapshot(
     return spark.createDataFrame(counts, "table_name string, row_count long, snapshot_archive string")
 
 
-def archive_feed(spark: SparkSession, location: str) -> Feed:
-    """Feed line tables decoded straight from the archive(s) at ``location``."""
+def archive_feed(spark: SparkSession, location: str, validate: bool = False, stage: bool = False) -> Feed:
+    """Feed line tables decoded straight from the archive(s) at ``location``.
+
+    With ``validate`` the listing is checked before anything is decoded
+    (``ArchiveRejected`` on a blocking problem).  With ``stage`` the single
+    decoding pass is checkpointed, so the three tables and everything derived
+    from them read the staged lines instead of decoding again.
+    """
     archives = find_archives(spark, location)
     manifest = archive_manifest(archives).checkpoint()
+    if validate:
+        validate_archive(Feed(manifest, None, None, None))
     routing = member_routing(manifest)
     paths = manifest.select("archive", "archive_path").distinct()
 
     def routed(kind: str) -> DataFrame:
         return (
             routing.where(F.col("table_kind") == kind)
-            .select("archive", "inner_zip", "member_path")
+            .select("archive", "inner_zip", "member_path", "table_kind")
             .join(paths, "archive")
         )
 
@@ -172,7 +180,7 @@ def archive_feed(spark: SparkSession, location: str) -> Feed:
     price_members = (
         member_candidates(manifest)
         .where(F.col("table_kind") == TABLE_PRICES)
-        .select("archive", "inner_zip", "member_path")
+        .select("archive", "inner_zip", "member_path", "table_kind")
         .join(paths, "archive")
     )
 
@@ -185,11 +193,23 @@ def archive_feed(spark: SparkSession, location: str) -> Feed:
     )
     found = sorted({r["h"] for r in merchant_headers if r["h"]} - set(MERCHANT_KEY_COLUMNS))
     merchant_columns = [*MERCHANT_KEY_COLUMNS, *found]
+    columns = list(dict.fromkeys([*RAW_PRICE_COLUMNS, *RAW_BRANCH_COLUMNS, *merchant_columns]))
+    # One decoding pass for all three tables: each retailer ZIP is opened once.
+    lines = decode_members(
+        price_members.unionByName(routed(TABLE_BRANCHES)).unionByName(routed(TABLE_MERCHANTS)), columns
+    )
+    if stage:
+        lines = lines.checkpoint()
+    lineage = ["archive", "inner_zip", "member_path", "line_id"]
+
+    def table(kind: str, cols) -> DataFrame:
+        return lines.where(F.col("table_kind") == kind).select(*lineage, *cols)
+
     return Feed(
         members=manifest,
-        prices=decode_members(price_members, list(RAW_PRICE_COLUMNS)),
-        branches=decode_members(routed(TABLE_BRANCHES), list(RAW_BRANCH_COLUMNS)),
-        merchants=decode_members(routed(TABLE_MERCHANTS), merchant_columns),
+        prices=table(TABLE_PRICES, RAW_PRICE_COLUMNS),
+        branches=table(TABLE_BRANCHES, RAW_BRANCH_COLUMNS),
+        merchants=table(TABLE_MERCHANTS, merchant_columns),
     )
 
 
@@ -207,15 +227,9 @@ def load_snapshot(spark: SparkSession, archive_location: str, root: str) -> Data
     rejects the archive); a corrupt retailer ZIP or malformed file fails the
     decoding job.  In every failure case nothing is published.
     """
-    feed = archive_feed(spark, archive_location)
-    validate_archive(feed)
-    # Decode every member once; the tables, quarantine and audit all read the staged lines.
-    feed = Feed(
-        members=feed.members,
-        prices=feed.prices.checkpoint(),
-        branches=feed.branches.checkpoint(),
-        merchants=feed.merchants.checkpoint(),
-    )
+    # Validate the listing first, then decode every member once; the tables,
+    # quarantine and audit all read the staged lines.
+    feed = archive_feed(spark, archive_location, validate=True, stage=True)
     names = [r["archive"] for r in feed.members.select("archive").distinct().collect()]
     if len(names) != 1:
         raise ArchiveRejected(f"expected one archive at {archive_location}, found {len(names)}")

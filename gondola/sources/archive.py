@@ -156,17 +156,19 @@ def _work_order():
     return Window.orderBy("archive", "entry_order", "inner_zip")
 
 
-def _decoder(columns: list[str], chunk_rows: int):
-    out_cols = ["archive", "inner_zip", "member_path", "line_id", *columns]
+def _decoder(columns: list[str], chunk_rows: int, with_kind: bool):
+    lead = ["archive", "inner_zip", "member_path", "line_id"] + (["table_kind"] if with_kind else [])
+    out_cols = [*lead, *columns]
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for (archive_path, archive, inner), group in batch.groupby(
                 ["archive_path", "archive", "inner_zip"], sort=False
             ):
+                kinds = group["table_kind"] if with_kind else [None] * len(group)
                 with zipfile.ZipFile(local_path(archive_path)) as outer, outer.open(inner) as raw:
                     with zipfile.ZipFile(raw) as zf:
-                        for member in group["member_path"]:
+                        for member, kind in zip(group["member_path"], kinds):
                             with zf.open(member) as f:
                                 src = f"{archive}/{inner}/{member}"
                                 for chunk in read_chunks(f, columns, chunk_rows, src):
@@ -174,6 +176,8 @@ def _decoder(columns: list[str], chunk_rows: int):
                                     chunk.insert(1, "inner_zip", inner)
                                     chunk.insert(2, "member_path", member)
                                     chunk.insert(3, "line_id", chunk.pop("line_no").astype("int64"))
+                                    if with_kind:
+                                        chunk.insert(4, "table_kind", kind)
                                     yield chunk[out_cols]
 
     return decode
@@ -185,23 +189,33 @@ def decode_members(
     """Lines of the given members, one task per retailer ZIP.
 
     ``routed`` has archive_path, archive, inner_zip, member_path (one row per
-    member to read).  Output: archive, inner_zip, member_path, line_id (the
-    data row's position in its member) and ``columns`` as text.
+    member to read) and optionally table_kind, which is then carried to every
+    line; one pass can thus decode the members of several tables while
+    opening each retailer ZIP once.  Output: archive, inner_zip, member_path,
+    line_id (the data row's position in its member), [table_kind] and
+    ``columns`` as text, bound by header name.
     """
+    with_kind = "table_kind" in routed.columns
     zips = routed.select("archive_path", "archive", "inner_zip").distinct()
     numbered = zips.withColumn("_i", F.row_number().over(_zip_order()) - 1)
     n = max(1, zips.count())
-    work = routed.join(numbered, ["archive_path", "archive", "inner_zip"]).repartitionById(n, "_i").drop("_i")
+    work = (
+        routed.join(numbered, ["archive_path", "archive", "inner_zip"])
+        .repartitionById(n, "_i")
+        .sortWithinPartitions("_i", *(["table_kind"] if with_kind else []), "member_path")
+        .drop("_i")
+    )
     schema = T.StructType(
         [
             T.StructField("archive", T.StringType()),
             T.StructField("inner_zip", T.StringType()),
             T.StructField("member_path", T.StringType()),
             T.StructField("line_id", T.LongType()),
+            *([T.StructField("table_kind", T.StringType())] if with_kind else []),
             *[T.StructField(c, T.StringType()) for c in columns],
         ]
     )
-    return work.mapInPandas(_decoder(list(columns), chunk_rows), schema)
+    return work.mapInPandas(_decoder(list(columns), chunk_rows, with_kind), schema)
 
 
 def _zip_order():
