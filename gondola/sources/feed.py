@@ -15,8 +15,6 @@ Every reader here is lazy: it returns DataFrames whose filters (for example
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -32,42 +30,62 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-@dataclass(frozen=True)
-class Feed:
-    """The four feed line tables of one landing area."""
+class _Tables:
+    """Named tables given as DataFrames or as zero-argument readers, resolved on first use."""
+
+    _names: tuple[str, ...] = ()
+
+    def __init__(self, *args, **kwargs):
+        given = dict(zip(self._names, args))
+        given.update(kwargs)
+        self._sources = {n: given.get(n) for n in self._names}
+        self._resolved: dict = {}
+
+    def _get(self, name: str):
+        if name not in self._resolved:
+            src = self._sources[name]
+            self._resolved[name] = src() if callable(src) else src
+        return self._resolved[name]
 
-    members: DataFrame
-    prices: DataFrame
-    branches: DataFrame
-    merchants: DataFrame
+
+class Feed(_Tables):
+    """The four feed line tables of one landing area (read lazily by ``Feed.read``)."""
+
+    _names = ("members", "prices", "branches", "merchants")
+
+    members = property(lambda self: self._get("members"))
+    prices = property(lambda self: self._get("prices"))
+    branches = property(lambda self: self._get("branches"))
+    merchants = property(lambda self: self._get("merchants"))
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> "Feed":
         return Feed(
-            members=read_table(spark, root, "feed_members"),
-            prices=read_table(spark, root, "feed_prices"),
-            branches=read_table(spark, root, "feed_branches"),
-            merchants=read_table(spark, root, "feed_merchants"),
+            members=lambda: read_table(spark, root, "feed_members"),
+            prices=lambda: read_table(spark, root, "feed_prices"),
+            branches=lambda: read_table(spark, root, "feed_branches"),
+            merchants=lambda: read_table(spark, root, "feed_merchants"),
         )
 
     def lines(self, kind: str) -> DataFrame:
         return {"prices": self.prices, "branches": self.branches, "merchants": self.merchants}[kind]
 
 
-@dataclass(frozen=True)
-class RequestLogs:
-    """Logged calls of the three lookups."""
+class RequestLogs(_Tables):
+    """Logged calls of the three lookups (read lazily by ``RequestLogs.read``)."""
+
+    _names = ("searches", "baskets", "details")
 
-    searches: DataFrame
-    baskets: DataFrame
-    details: DataFrame
+    searches = property(lambda self: self._get("searches"))
+    baskets = property(lambda self: self._get("baskets"))
+    details = property(lambda self: self._get("details"))
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> "RequestLogs":
         return RequestLogs(
-            searches=read_table(spark, root, "search_requests"),
-            baskets=read_table(spark, root, "basket_requests"),
-            details=read_table(spark, root, "detail_requests"),
+            searches=lambda: read_table(spark, root, "search_requests"),
+            baskets=lambda: read_table(spark, root, "basket_requests"),
+            details=lambda: read_table(spark, root, "detail_requests"),
         )
 
 
