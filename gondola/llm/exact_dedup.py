@@ -138,6 +138,8 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         .where(F.col("group_size") > 1)
         .select(F.sha2("text", 256).alias("text_sha256"), "keep_id", "group_size")
     )
+    # Read back as a plain table, so that Spark can split the rows of a large group when it joins them.
+    groups = staged(groups, "text-groups")
     rows = texts.select("doc_id", F.sha2("text", 256).alias("text_sha256"))
     keep = F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id"))
     return rows.join(groups, "text_sha256", "left").select(

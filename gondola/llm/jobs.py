@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.llm import exact_dedup, line_dedup, warc
+from gondola.llm import exact_dedup, line_dedup, minhash, warc
 from gondola.llm.tables import read_table, staged
 from gondola.plans.storage import fresh_dir
 
@@ -27,3 +27,8 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines that at least five documents share, dropped from all but one; returns counts and the kept text's digest."""
     kept = line_dedup.drop_repeated_lines(read_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents that share at least three quarters of their five-word runs; one of each group stays."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"))

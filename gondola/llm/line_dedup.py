@@ -47,6 +47,8 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
         .agg(F.count_distinct("doc_id").alias("n_docs"), F.max("doc_id").alias("keeper"))
         .where(F.col("n_docs") >= min_docs)
     )
+    # Read back with its known size, it is broadcast if small; otherwise Spark can split the rows of a hot line.
+    frequent = staged(frequent, "frequent-lines")
     return (
         lines.join(frequent, ["h1", "h2"])
         .where(F.col("doc_id") != F.col("keeper"))

@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gondola.llm.tables import staged
+
 RECORD_ID = "urn:page:"
 RECORD_END = "\r\n\r\n"
 ARCHIVE_BYTES = 64 << 20
@@ -53,6 +55,8 @@ def resolve_revisits(pages: DataFrame, min_bytes: int = 0) -> DataFrame:
         .groupBy("payload_digest")
         .agg(F.min("page_id").alias("first_id"))
     )
+    # Read back as a plain table, so that Spark can split the headers of a very common payload.
+    first = staged(first, "first-captures")
     refers_to = F.when(F.col("first_id") != F.col("page_id"), F.col("first_id"))
     return headers.join(first, "payload_digest", "left").select(
         "page_id", "payload_bytes", "payload_digest", refers_to.alias("refers_to")
@@ -153,6 +157,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         .groupBy(F.col("page_id").alias("refers_to"))
         .agg(F.first("payload_bytes").alias("whole_bytes"), F.first("payload_digest").alias("whole_digest"))
     )
+    responses = staged(responses, "responses")
     return records.join(responses, "refers_to", "left").select(
         "page_id",
         F.coalesce("whole_bytes", "payload_bytes").alias("payload_bytes"),
