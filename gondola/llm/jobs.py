@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.llm import exact_dedup, line_dedup, minhash, warc
+from gondola.llm import bpe, exact_dedup, fingerprints, line_dedup, minhash, packing, passages, warc
 from gondola.llm.tables import read_table, staged
 from gondola.plans.storage import fresh_dir
 
@@ -32,3 +32,32 @@ def drop_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Group documents that share at least three quarters of their five-word runs; one of each group stays."""
     return minhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Encode all documents to token ids and decode them again; returns counts and digests of ids and decoded bytes."""
+    tokeniser = bpe.ByteBpe()
+    encoded = read_table(spark, folder, "documents").select("doc_id", tokeniser.encode("text").alias("ids"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(tokeniser.decode("ids"), 256).alias("decoded_sha256"),
+    )
+
+
+def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokenise all documents and pack them into training sequences of 2048 tokens; one row per piece."""
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"))
+    digests = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack_pieces(staged(digests, "pieces"))
+
+
+def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents, with passages that several of them share left in one only."""
+    return passages.drop_repeated_passages(read_table(spark, folder, "documents"))
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint all documents, and measure likeness to an edited version and to the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, folder, "documents"))
