@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.llm import bpe, exact_dedup, fingerprints, line_dedup, minhash, packing, passages, warc
+from gondola.llm import bpe, exact_dedup, fingerprints, line_dedup, minhash, packing, passages, quality, toxicity, warc
 from gondola.llm.tables import read_table, staged
 from gondola.plans.storage import fresh_dir
 
@@ -61,3 +61,13 @@ def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint all documents, and measure likeness to an edited version and to the next document."""
     return fingerprints.compare_with_edits(read_table(spark, folder, "documents"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for toxicity with a model trained on a part of the labels."""
+    return toxicity.score_toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Score all documents for quality with a model trained on a part of the labels."""
+    return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
