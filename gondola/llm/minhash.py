@@ -7,9 +7,10 @@ densification).  Documents with equal bands of the signature share a bucket.
 
 Buckets never emit all pairs.  Documents with identical sets are merged first;
 then every member of a bucket is compared with the bucket's least document only,
-a star.  Where a bucket still holds separate components, the members outside its
-largest one are compared with the rest of the bucket, so no link that the
-signatures found is lost.  Every link is confirmed on the whole sets.
+its center, which makes a star.  Where the members around a center still lie in separate
+components, those outside the largest one are compared with all others in blocks of
+bounded size, and a block returns only the links that join components.  So no link that
+the signatures found is lost.  Every link is confirmed on the whole sets.
 
 Documents without words link with nothing.  Null texts count as empty ones.
 Rows that repeat a ``doc_id`` share its component; rows without one are kept and
@@ -22,6 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ from gondola.operators.components import connected_components
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
+BLOCK = 256  # documents on either side of a block of comparisons
+COLUMNS = 4096  # shingles compared at a time within a block
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"
 
 
@@ -111,9 +115,9 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _bucket_members(documents: DataFrame) -> DataFrame:
-    """Members of buckets with at least two documents: bucket, id, n (set size), center (least id)."""
-    buckets = documents.select("id", "n", F.posexplode("bands").alias("band", "key")).select(
-        F.xxhash64("band", "key").alias("bucket"), "id", "n"
+    """Members of buckets with at least two documents: bucket, id, center (least id)."""
+    buckets = documents.select("id", F.posexplode("bands").alias("band", "key")).select(
+        F.xxhash64("band", "key").alias("bucket"), "id"
     )
     shared = (
         buckets.groupBy("bucket")
@@ -124,25 +128,70 @@ def _bucket_members(documents: DataFrame) -> DataFrame:
     return staged(buckets.join(staged(shared, "shared-buckets"), "bucket"), "bucket-members")
 
 
-def _outsider_pairs(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of a bucket that lie in different components and that the bucket's star did not compare."""
-    labelled = members.join(components.withColumnsRenamed({"node": "id"}), "id", "left").select(
-        "bucket", "id", "n", "center", F.coalesce("component", "id").alias("component")
+def _linker(percent: int):
+    def incidence(rows: np.ndarray, columns: np.ndarray, first: int, height: int) -> np.ndarray:
+        here = slice(*np.searchsorted(columns, [first, first + COLUMNS]))
+        matrix = np.zeros((height, COLUMNS), np.float32)
+        matrix[rows[here], columns[here] - first] = 1
+        return matrix
+
+    def side(table: pa.Table) -> tuple[np.ndarray, ...]:
+        lists = table["shingles"].combine_chunks()
+        sizes = lists.value_lengths().to_numpy()
+        shingles, rows = lists.flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+        order = np.argsort(shingles, kind="stable")
+        return table["id"].to_numpy(), table["component"].to_numpy(), sizes, shingles[order], rows[order]
+
+    def link(block: pa.Table) -> pa.Table:
+        """For every outsider, one confirmed link to each other component among the members."""
+        empty = pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        outside, members = block.filter(block["outside"]), block.filter(pc.invert(block["outside"]))
+        if not len(outside) or not len(members):
+            return empty
+        (a, part_a, size_a, shingles_a, rows_a), (b, part_b, size_b, shingles_b, rows_b) = side(outside), side(members)
+        shared = np.intersect1d(shingles_a, shingles_b)
+        in_a, in_b = np.isin(shingles_a, shared), np.isin(shingles_b, shared)
+        columns_a, columns_b = np.searchsorted(shared, shingles_a[in_a]), np.searchsorted(shared, shingles_b[in_b])
+        both = np.zeros((len(a), len(b)), np.float32)
+        for first in range(0, len(shared), COLUMNS):
+            both += incidence(rows_a[in_a], columns_a, first, len(a)) @ incidence(rows_b[in_b], columns_b, first, len(b)).T
+        near = both * 100 >= (size_a[:, None] + size_b - both) * percent
+        i, j = np.nonzero(near & (part_a[:, None] != part_b))
+        _, once = np.unique(np.stack([i, part_b[j]]), axis=1, return_index=True)
+        return pa.table({"a": a[i[once]], "b": b[j[once]]}) if len(i) else empty
+
+    return link
+
+
+def _outside_links(stars: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between components around the same center, from comparing the members outside the largest one with all."""
+    members = staged(
+        stars.select(F.col("a").alias("center"), F.col("b").alias("id"))
+        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .select("center", "id", F.coalesce("component", "id").alias("component")),
+        "star-members",
     )
-    parts = labelled.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
-    largest = (
-        parts.groupBy("bucket")
-        .agg(F.max(F.struct("size", "component")).alias("top"), F.count(F.lit(1)).alias("parts"))
+    split = (
+        members.groupBy("center", "component")
+        .agg(F.count(F.lit(1)).alias("size"))
+        .groupBy("center")
+        .agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("total"), F.count(F.lit(1)).alias("parts"))
         .where("parts > 1")
-        .select("bucket", F.col("top.component").alias("largest"))
+        .select(
+            "center",
+            F.col("top.component").alias("largest"),
+            F.ceil((F.col("total") - F.col("top.size")) / BLOCK).cast("int").alias("rows"),
+            F.ceil(F.col("total") / BLOCK).cast("int").alias("columns"),
+        )
     )
-    split = staged(labelled.where("id != center").join(staged(largest, "split-buckets"), "bucket"), "split-members")
-    outside = split.where("component != largest").select(
-        "bucket", F.col("id").alias("a"), F.col("n").alias("n_a"), F.col("component").alias("part_a")
+    full = members.join(staged(split, "split-stars"), "center").join(sets, "id")
+    block = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    side = lambda outside, row, column: full.where(~F.lit(outside) | (F.col("component") != F.col("largest"))).select(
+        "center", row.alias("row"), column.alias("column"), F.lit(outside).alias("outside"), "id", "component", "shingles"
     )
-    near = (F.least("n_a", "n") * 100 >= F.greatest("n_a", "n") * percent) & (F.col("component") != F.col("part_a"))
-    once = (F.col("component") == F.col("largest")) | (F.col("a") < F.col("id"))
-    return outside.join(split, "bucket").where(near & once).select("a", F.col("id").alias("b")).distinct()
+    blocks = side(True, block("rows"), every("columns")).union(side(False, every("rows"), block("columns")))
+    return blocks.groupBy("center", "row", "column").applyInArrow(_linker(percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -156,19 +205,16 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
         "equal-sets",
     )
     signed = signed.join(same, ["set_a", "set_b", "n_shingles"], "left")
-    firsts = signed.where("doc_id = first_id").select(
-        F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), "bands"
-    )
+    firsts = signed.where("doc_id = first_id").select(F.col("doc_id").alias("id"), "bands")
     members = _bucket_members(firsts)
     candidates = staged(members.select(F.col("id").alias("doc_id")).distinct(), "candidates")
     sets = staged(
         texts.join(candidates, "doc_id", "left_semi").mapInArrow(_shingler(width), "id long, shingles array<long>"),
         "shingle-sets",
     )
-    stars = members.where("id != center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct()
+    stars = staged(members.where("id != center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct(), "stars")
     links = staged(_confirmed(stars, sets, percent), "star-links")
-    rest = _outsider_pairs(members, connected_components(links), percent)
-    links = links.union(staged(_confirmed(rest, sets, percent), "outside-links"))
+    links = links.union(staged(_outside_links(stars, connected_components(links), sets, percent), "outside-links"))
     components = connected_components(links).withColumnRenamed("node", "first_id")
     component = F.coalesce("component", "first_id", "doc_id")
     return signed.select("doc_id", "n_shingles", "first_id").join(components, "first_id", "left").select(
