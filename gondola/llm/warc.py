@@ -33,7 +33,6 @@ from gondola.llm.tables import staged
 
 RECORD_ID = "urn:page:"
 RECORD_END = "\r\n\r\n"
-ARCHIVE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
 
 
@@ -83,15 +82,13 @@ def _record() -> Column:
     )
 
 
-def write_archives(pages: DataFrame, headers: DataFrame, folder: str, archive_bytes: int = ARCHIVE_BYTES) -> None:
-    """Write the pages as WARC files of about ``archive_bytes`` each into the new folder ``folder``."""
-    total = headers.where(F.col("refers_to").isNull()).agg(F.sum("payload_bytes")).first()[0] or 0
+def write_archives(pages: DataFrame, headers: DataFrame, folder: str) -> None:
+    """Write the pages as WARC files into the new folder ``folder``, one for each partition of the joined pages."""
     fresh = headers.select("page_id", "payload_bytes", "payload_digest", "refers_to").distinct()
     (
         pages.select("page_id", "url", "html")
         .join(fresh, "page_id")
         .select(_record().alias("value"))
-        .repartition(int(total // archive_bytes) + 1)
         .write.option("lineSep", RECORD_END)
         .option("compression", "gzip")
         .text(folder)
