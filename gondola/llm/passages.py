@@ -22,6 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from gondola.llm.spans import U, mix, span_hashes, text_slices, word_spans
 from gondola.llm.tables import staged, text_or_empty, with_text
@@ -78,7 +79,7 @@ def _runs(chunk_words: int, min_words: int):
     return runs
 
 
-@F.arrow_udf("string")
+@F.arrow_udf(StringType())
 def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without the bytes of its spans, which may overlap."""
     out = []

@@ -23,7 +23,7 @@ from gondola.llm.spans import span_hashes, text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 OTHER, LETTER, NUMBER, BLANK = range(4)
 SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
-CACHE_TOKENS = 500_000
+CACHE_TOKENS = 200_000
 
 
 @cache

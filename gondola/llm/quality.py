@@ -19,6 +19,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from gondola.llm.samples import held_out
 from gondola.llm.spans import LOWER, U, mix, span_hashes, text_slices, word_spans
@@ -64,7 +65,7 @@ def text_statistics(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack(columns, axis=1)
 
 
-@F.arrow_udf("array<double>")
+@F.arrow_udf(ArrayType(DoubleType()))
 def statistics(texts: pa.Array) -> pa.Array:
     rows = np.concatenate([np.zeros((0, STATISTICS)), *(text_statistics(*s) for s in text_slices(texts))])
     return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * STATISTICS, pa.int32()), pa.array(rows.ravel()))
