@@ -8,6 +8,7 @@ but the last return the columns of the documents they were given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gondola.llm import line_dedup, minhash, packing, passages, quality
 from gondola.llm.tables import read_table, staged
@@ -34,8 +35,13 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Tokenise the texts and give every piece its place in a training sequence."""
-    return packing.pack_pieces(staged(packing.token_pieces(docs), "pieces"))
+    """Tokenise the texts and give every piece its place in a training sequence.
+
+    Only the pieces' lengths go through the packing tasks; their ids join the places afterwards.
+    """
+    pieces = staged(packing.token_pieces(docs).withColumn("key", F.monotonically_increasing_id()), "pieces")
+    places = staged(packing.pack_pieces(pieces.drop("ids")).select("key", "sequence_id", "offset"), "places")
+    return pieces.join(places, "key").drop("key")
 
 
 STAGES = [
