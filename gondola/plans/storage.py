@@ -1,8 +1,8 @@
 """Where jobs keep intermediate and published files.
 
 Jobs write under the folder the cluster names in ``spark.checkpoint.dir``
-(shared by all executors), in a fresh sub-folder per run.  A session without
-one (a local run) gets a temporary folder of its own.
+(shared by all executors), in a fresh sub-folder per run.  Only a local run may
+do without: it gets a temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if not sc.getCheckpointDir():
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not sc.master.startswith("local[") and sc.master != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="gondola-")
     sc.setCheckpointDir(local)
     return local

@@ -115,6 +115,15 @@ def test_parser_dialect():
         list(read_chunks(io.BytesIO(b"a|b\n\xff|1\n")))
 
 
+def test_unclosed_quote_fails_and_long_fields_load():
+    """Made-up damage: a quote that would swallow the rest of the file, and a very long description."""
+    with pytest.raises(MalformedFeedFile):
+        list(read_chunks(io.BytesIO(b'a|b\n1|"x\n2|y\n3|z\n')))
+    long = "x" * 200_000
+    chunks = list(read_chunks(io.BytesIO(f'a|b\n1|{long}\n2|"last"'.encode())))
+    assert [chunks[0]["b"][i] for i in (0, 1)] == [long, "last"]
+
+
 def test_load_writes_quarantine_and_audit_next_to_snapshot(spark, landing, scratch):
     published = os.path.join(scratch, "published")
     snapshot.load_snapshot(spark, landing, published)
