@@ -14,6 +14,7 @@ occur.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
 
@@ -22,20 +23,28 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.pretokens import PretokenEncoder
+from gondola.llm.bpe import byte_characters
+from gondola.llm.pretokens import SPLIT_PATTERN, PretokenEncoder
 
 TOKENIZER = "byte_bpe_50k.json"
 PIECES_PER_TASK = 50_000
 
 
 def json_encoder(tokenizer_json: str) -> PretokenEncoder:
-    """Encoder for a byte-level BPE tokeniser; strings of special tokens are ordinary text."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
-    return PretokenEncoder(lambda tokens: [e.ids for e in tokenizer.encode_batch(tokens, add_special_tokens=False)])
+    """Encoder for a byte-level BPE tokeniser; strings of special tokens are ordinary text.
+
+    Its ids must follow the order of its merges, so that they can serve as ranks.
+    """
+    import tiktoken
+
+    model = json.loads(tokenizer_json)["model"]
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("the tokeniser's ids do not follow the order of its merges")
+    own = {character: byte for byte, character in enumerate(byte_characters())}
+    ranks = {bytes(own[c] for c in token): rank for token, rank in model["vocab"].items()}
+    encoding = tiktoken.Encoding("pieces", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return PretokenEncoder(lambda tokens: [encoding.encode_ordinary(t) for t in tokens])
 
 
 def _cutter(tokenizer_json: str, sequence: int, end_id: int):
