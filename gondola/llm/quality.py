@@ -12,12 +12,12 @@ are never inputs.  Without labels, every score is 0.5.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -114,36 +114,38 @@ def isotonic(total: np.ndarray, positive: np.ndarray) -> np.ndarray:
     return np.repeat([p / n for n, p, _ in blocks], [int(k) for *_, k in blocks])
 
 
-def _binned(raw: Column) -> Column:
-    return F.least(F.greatest(F.floor((raw + 0.5) * (BINS / 2)), F.lit(0)), F.lit(BINS - 1)).cast("int")
+def _bins(raw: np.ndarray) -> np.ndarray:
+    return np.clip(np.floor((raw + 0.5) * (BINS / 2)), 0, BINS - 1)
 
 
-def fit(known: DataFrame, ridge: float = 1e-3) -> tuple:
-    """From statistics and labels (0 or 1): the raw score as a Spark function, and bins with their probabilities."""
+def fit(known: DataFrame, ridge: float = 1e-3) -> Callable[[pa.Array], np.ndarray]:
+    """Learn from ``statistics`` and ``label`` (0 or 1) a function from statistics to probabilities."""
     moments = known.select(
         *[f(F.get("statistics", F.lit(i))).alias(f"{f.__name__}{i}") for f in (F.avg, F.stddev_pop) for i in range(STATISTICS)]
     ).first()
     if moments[0] is None:
-        return lambda column: F.lit(0.0), np.array([0.0]), np.array([0.5])
+        return lambda lists: np.full(len(lists), 0.5)
     features = FourierFeatures(np.array(moments[:STATISTICS]), np.array(moments[STATISTICS:]))
     parts = known.mapInArrow(_equations(features), "row int, cells array<double>")
     rows = parts.groupBy("row").applyInArrow(_add_rows, "row int, cells array<double>").collect()
     system = np.array([r["cells"] for r in sorted(rows)])
     n = system[-1, -2]
     weights = np.linalg.solve(system[:, :-1] + ridge * n / FEATURES * np.eye(FEATURES + 1), system[:, -1])
-    raw = F.arrow_udf(lambda lists: pa.array(features(lists) @ weights), "double")
-    bins = known.groupBy(_binned(raw("statistics")).alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good"))
-    found = np.array(sorted(map(tuple, bins.collect())), float)
-    return raw, found[:, 0], isotonic(found[:, 1], found[:, 2])
+    bin_of = lambda lists: _bins(features(lists) @ weights)
+    binned = F.arrow_udf(lambda lists: pa.array(bin_of(lists)), "double")("statistics")
+    counts = known.groupBy(binned.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("good"))
+    bins, total, good = np.array(sorted(map(tuple, counts.collect())), float).T
+    shares = isotonic(total, good)
+    return lambda lists: np.interp(bin_of(lists), bins, shares)
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, folds: int = 5, fold: int = 0, threshold: float = 0.3) -> DataFrame:
     """One row per document: doc_id, held_out, score (1: good), predicted; learns from rows that are not held out."""
     table = staged(docs.select("doc_id", statistics("text").alias("statistics")), "text-statistics")
     known = labels.where(~held_out(folds, fold) & F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("double").alias("label"))
-    raw, bins, shares = fit(table.join(known, "doc_id").select("statistics", "label"))
-    calibrate = F.arrow_udf(lambda x: pa.array(np.interp(x.to_numpy(), bins, shares)), "double")
-    scored = table.select("doc_id", held_out(folds, fold).alias("held_out"), calibrate(_binned(raw("statistics")).cast("double")).alias("score"))
+    probability = fit(table.join(known, "doc_id").select("statistics", "label"))
+    score = F.arrow_udf(lambda lists: pa.array(probability(lists)), "double")
+    scored = table.select("doc_id", held_out(folds, fold).alias("held_out"), score("statistics").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
