@@ -10,8 +10,8 @@ Cuts rarely fall on a passage's own ends, so up to a few words at either end sta
 a run must be shorter than the passages to catch: 20 words find passages of 50 and
 more.  Repeats within one document stay.
 
-Null texts become empty.  Rows that repeat a ``doc_id`` count as one document and are cut
-alike; rows without one stay whole.  Other columns pass through.
+Null texts become empty.  Rows that repeat a ``doc_id`` and its text count as one document
+and are cut alike; rows without one stay whole.  Other columns pass through.
 """
 
 from __future__ import annotations
@@ -20,15 +20,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from gondola.llm.spans import U, mix, span_hashes, text_slices, word_spans
 from gondola.llm.tables import staged, text_or_empty, with_text
 
 GEAR = mix(np.arange(256, dtype=U) + U(0x6EA2))
 WINDOW = 16
+TEXT_END = (1 << 31) - 1
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -79,24 +79,15 @@ def _runs(chunk_words: int, min_words: int):
     return runs
 
 
-@F.arrow_udf(StringType())
-def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    """Each text without the bytes of its spans, which may overlap."""
-    out = []
-    for text, cuts in zip(texts, spans):
-        if not cuts.is_valid:
-            out.append(text.as_py())
-            continue
-        data, kept, at = memoryview(text.as_buffer()), [], 0
-        for cut in sorted((c["first"], c["end"]) for c in cuts.as_py()):
-            kept.append(data[at : max(at, cut[0])])
-            at = max(at, cut[1])
-        out.append(b"".join([*kept, data[at:]]).decode())
-    return pa.array(out, pa.string())
-
-
-def repeated_runs(docs: DataFrame, chunk_words: int, min_words: int) -> DataFrame:
-    """The byte spans that each document loses: doc_id, spans."""
+def _parts(text: Column, kept: Column) -> Column:
+    """The bytes of ``text`` that lie in its ``kept`` spans, joined."""
+    part = lambda data, k: F.substring(data, k["start"] + 1, k["stop"] - k["start"]).cast("string")
+    # As the only element of an array, the text is read from its row once, not once for each part.
+    return F.transform(F.array(text.cast("binary")), lambda data: F.array_join(F.transform(kept, lambda k: part(data, k)), ""))[0]
+
+
+def unrepeated_parts(docs: DataFrame, chunk_words: int, min_words: int) -> DataFrame:
+    """For each document that loses passages, the byte spans it keeps: doc_id, kept."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     runs = texts.mapInArrow(_runs(chunk_words, min_words), "doc_id long, first long, end long, digest long")
     repeated = (
@@ -105,16 +96,23 @@ def repeated_runs(docs: DataFrame, chunk_words: int, min_words: int) -> DataFram
         .where("keeper < last")
         .select("digest", "keeper")
     )
-    return (
+    cuts = (
         runs.join(staged(repeated, "repeated-runs"), "digest")
         .where("doc_id != keeper")
         .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+        .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).cast("array<struct<first:int,end:int>>").alias("cuts"))
+    )
+    # Of two runs of a text, the later one never ends first, so the kept parts lie between neighbours.
+    between = cuts.select(
+        "doc_id",
+        F.concat(F.array(F.lit(0)), F.col("cuts.end")).alias("start"),
+        F.concat(F.col("cuts.first"), F.array(F.lit(TEXT_END))).alias("stop"),
     )
+    return between.select("doc_id", F.filter(F.arrays_zip("start", "stop"), lambda k: k["start"] < k["stop"]).alias("kept"))
 
 
 def drop_repeated_passages(docs: DataFrame, chunk_words: int = 5, min_words: int = 20) -> DataFrame:
     """``docs`` with every repeated passage left in one document only."""
-    spans = staged(repeated_runs(docs, chunk_words, min_words), "repeated-spans").withColumnsRenamed({"doc_id": "_id", "spans": "_spans"})
-    joined = docs.join(spans, F.col("doc_id") == F.col("_id"), "left")
-    return with_text(joined, _without(text_or_empty(), F.col("_spans"))).select(docs.columns)
+    kept = staged(unrepeated_parts(docs, chunk_words, min_words), "unrepeated-parts").withColumnsRenamed({"doc_id": "_id", "kept": "_kept"})
+    joined = docs.join(kept, F.col("doc_id") == F.col("_id"), "left")
+    return with_text(joined, F.when(F.col("_kept").isNull(), text_or_empty()).otherwise(_parts(F.col("text"), F.col("_kept")))).select(docs.columns)
