@@ -283,14 +283,33 @@ def description_variants(spark: SparkSession, root: str) -> DataFrame:
 def price_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Routed price lines of the current archive whose list price is unusable, with the reason."""
     feed = Feed.read(spark, root)
-    lines = feed_audit.routed_price_lines(feed, current_archive(feed))
-    return feed_audit.price_quarantine(lines).drop("archive")
+    archive = current_archive(feed)
+    lines = feed_audit.routed_price_lines(feed, archive)
+    return _beside_snapshot(spark, feed, archive, "price_quarantine", feed_audit.price_quarantine(lines).drop("archive"))
 
 
 def snapshot_load_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per retailer ZIP: lines loaded, prices nulled, IDs changed and lines skipped."""
     feed = Feed.read(spark, root)
-    return feed_audit.snapshot_load_audit(feed, current_archive(feed))
+    archive = current_archive(feed)
+    return _beside_snapshot(spark, feed, archive, "load_audit", feed_audit.snapshot_load_audit(feed, archive))
+
+
+def _beside_snapshot(spark: SparkSession, feed: Feed, archive: str, name: str, report: DataFrame) -> DataFrame:
+    """Publish the archive with ``report`` next to its tables, and read the report back.
+
+    An archive that must not be loaded is not published; its report is returned all the same.
+    """
+    from gondola.plans import snapshot
+    from gondola.plans.storage import fresh_dir
+
+    try:
+        snapshot.validate_archive(feed, archive)
+    except snapshot.ArchiveRejected:
+        return report
+    target = fresh_dir(spark, name)
+    snapshot.publish_snapshot(spark, target, archive, snapshot_from_feed(feed, archive), {name: report})
+    return snapshot.read_side_table(spark, target, name)
 
 
 def feed_preview(spark: SparkSession, root: str) -> DataFrame:
@@ -457,22 +476,24 @@ def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
 
 def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the current archive's three tables as one snapshot; one row per table with its row count."""
-    from gondola.plans.snapshot import publish_snapshot
+    from gondola.plans.snapshot import publish_snapshot, validate_archive
     from gondola.plans.storage import fresh_dir
 
     feed = Feed.read(spark, root)
     archive = current_archive(feed)
+    validate_archive(feed, archive)
     return publish_snapshot(spark, fresh_dir(spark, "snapshot-publish"), archive, snapshot_from_feed(feed, archive))
 
 
 def ean_point_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Publish the current snapshot clustered by EAN, then fetch every stored row of the most requested EAN."""
     from gondola.plans.snapshot import ean_point_lookup as lookup_ean
-    from gondola.plans.snapshot import publish_snapshot
+    from gondola.plans.snapshot import publish_snapshot, validate_archive
     from gondola.plans.storage import fresh_dir
 
     feed = Feed.read(spark, root)
     archive = current_archive(feed)
+    validate_archive(feed, archive)
     snap = snapshot_from_feed(feed, archive)
     target = fresh_dir(spark, "snapshot-lookup")
     publish_snapshot(spark, target, archive, snap)

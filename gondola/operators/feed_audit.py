@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.functions.ids import clean_id
-from gondola.functions.prices import parse_price, price_problem
-from gondola.functions.text import split_header, strip_text_col
+from gondola.functions.prices import parse_price, price_problem, trimmed_price_text
+from gondola.functions.text import split_header
 from gondola.schema import (
     BRANCH_COLUMNS,
     PRICE_COLUMNS,
@@ -26,6 +26,7 @@ from gondola.sources.extract import PRICE_ID_COLUMNS
 from gondola.sources.feed import Feed
 from gondola.sources.routing import (
     inner_zip_worklist,
+    is_inner_zip,
     member_routing,
     retailer_zips,
     routed_lines,
@@ -61,7 +62,8 @@ def late_inner_zips(members: DataFrame) -> DataFrame:
 
 
 def archive_freshness(members: DataFrame) -> DataFrame:
-    z = retailer_zips(members)
+    """Per archive: feed day, listed retailer ZIPs, first and last landing, and how many landed late."""
+    z = members.where(F.col("member_path").isNull() & is_inner_zip(F.col("inner_zip")))
     late = F.unix_micros("published_at") >= _next_midnight_micros(F.col("feed_date"))
     return z.groupBy("archive").agg(
         F.min("feed_date").alias("feed_date"),
@@ -240,13 +242,11 @@ def _null_safe_never(left: DataFrame, right: DataFrame, cols) -> Column:
 
 
 def price_lines_without_branch(feed: Feed, archive: str) -> DataFrame:
+    """Price lines per branch that the archive's branch files do not list; lines are counted before the join."""
     prices = _clean(routed_price_lines(feed, archive), BRANCH_KEY)
+    counts = prices.groupBy("inner_zip", *BRANCH_KEY).agg(F.count(F.lit(1)).alias("lines"))
     branches = _branch_triples(feed, archive).select(*BRANCH_KEY).distinct()
-    return (
-        prices.join(branches, _null_safe_never(prices, branches, BRANCH_KEY), "left_anti")
-        .groupBy("inner_zip", *BRANCH_KEY)
-        .agg(F.count(F.lit(1)).alias("lines"))
-    )
+    return counts.join(branches, _null_safe_never(counts, branches, BRANCH_KEY), "left_anti")
 
 
 def branches_without_prices(feed: Feed, archive: str) -> DataFrame:
@@ -302,7 +302,7 @@ def snapshot_load_audit(feed: Feed, archive: str) -> DataFrame:
     prices = routed_price_lines(feed, archive)
     raw_price = F.col("productos_precio_lista")
     nulled = parse_price(raw_price).isNull()
-    unparsable = nulled & (strip_text_col(raw_price) != "")
+    unparsable = nulled & (trimmed_price_text(raw_price) != "")
     changed = [
         F.when(F.col(c).isNotNull() & ~clean_id(c).eqNullSafe(F.col(c)), 1).otherwise(0) for c in PRICE_ID_COLUMNS
     ]

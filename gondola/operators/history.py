@@ -42,9 +42,9 @@ def price_changes_between_archives(old_prices: DataFrame, new_prices: DataFrame)
     )
 
 
-def dated_chain_lines(feed: Feed, archive: str | None = None) -> DataFrame:
-    """Counting lines of every archive joined to that same archive's merchant names."""
-    prices = extract_prices(feed, archive, lineage=("archive", "feed_date"))
+def dated_chain_lines(feed: Feed, archive: str | None = None, eans: list[str] | None = None) -> DataFrame:
+    """Counting lines of every archive (optionally of some EANs only) joined to that same archive's merchant names."""
+    prices = extract_prices(feed, archive, lineage=("archive", "feed_date"), eans=eans)
     prices = prices.where(F.col(EAN).isNotNull() & is_valid_price(PRICE))
     merchants = chain_dimension_by_archive(extract_merchants(feed, archive, lineage=("archive",)))
     return prices.join(merchants, ["archive", "id_comercio", "id_bandera"])
@@ -68,8 +68,8 @@ def chain_min_price_history(feed: Feed) -> DataFrame:
 
 
 def write_price_history(history: DataFrame, path: str) -> None:
-    """Store the chain price history partitioned by feed day (one folder per day)."""
-    history.repartition("feed_date").write.mode("errorifexists").partitionBy("feed_date").parquet(path)
+    """Store the chain price history partitioned by feed day; several tasks write a large day, each a range of EANs."""
+    history.repartitionByRange("feed_date", EAN).write.mode("errorifexists").partitionBy("feed_date").parquet(path)
 
 
 def cheapest_price_history(history: DataFrame) -> DataFrame:
@@ -85,7 +85,7 @@ def daily_basket_trend(feed: Feed, eans: list[str | None]) -> DataFrame:
     wanted = sorted({e for e in eans if e is not None})
     required = len(eans)
     ok = required > 0 and len(wanted) == required
-    lines = dated_chain_lines(feed)
+    lines = dated_chain_lines(feed, eans=wanted)
     lines = lines.where(F.col(EAN).isin(wanted) if ok else F.lit(False))
     per_item = lines.groupBy("feed_date", CHAIN, EAN).agg(F.min(PRICE).cast(TOTAL_DECIMAL).alias("m"))
     return (

@@ -302,11 +302,13 @@ def batch_product_search(searches: DataFrame, prices: DataFrame) -> DataFrame:
     """Every logged search answered: ranked (EAN, description) rows per request, up to its limit."""
     patterns = search_patterns(searches).where(F.col("limite") > 0)
     matches = search_matches(patterns, prices)
-    # Rank once per distinct term; requests sharing a term share the ranking.
+    # Rank once per distinct term, up to the largest limit asked with it; requests sharing a term share the ranking.
     w = Window.partitionBy("term").orderBy("productos_descripcion", EAN)
+    most = patterns.groupBy("term").agg(F.max("limite").alias("most"))
     ranked = matches.withColumn("result_rank", F.row_number().over(w).cast("int"))
+    wanted = ranked.join(most, "term").where(F.col("result_rank") <= F.col("most")).drop("most")
     return (
-        patterns.join(ranked, "term")
+        patterns.join(wanted, "term")
         .where(F.col("result_rank") <= F.col("limite"))
         .select("request_id", "result_rank", EAN, "productos_descripcion")
     )

@@ -213,8 +213,10 @@ def archive_feed(spark: SparkSession, location: str, validate: bool = False, sta
     )
 
 
-def validate_archive(feed: Feed) -> None:
-    problems = blocking_problems(archive_validation(feed.members)).limit(20).collect()
+def validate_archive(feed: Feed, archive: str | None = None) -> None:
+    """Raise ``ArchiveRejected`` if ``archive`` (any archive when None) has a problem that blocks loading."""
+    members = feed.members if archive is None else feed.members.where(F.col("archive") == F.lit(archive))
+    problems = blocking_problems(archive_validation(members)).limit(20).collect()
     if problems:
         listed = ", ".join(f"{r['archive']}:{r['inner_zip']}:{r['problem']}" for r in problems)
         raise ArchiveRejected(f"archive rejected, current snapshot kept: {listed}")

@@ -21,15 +21,14 @@ COLUMNS = (*BRANCH_PRODUCT_KEY, PRICE, "feed_date")
 
 
 def newest_per_key(rows: DataFrame) -> DataFrame:
-    """Per key, the lowest price of the greatest feed_date, in one aggregation.
+    """Per key, the lowest price of the greatest feed_date.
 
-    ``min_by`` over the ordering (newest day first, then cheapest) combines
-    map-side, so the merge shuffles each key once.
+    The day's lowest price comes first, so that both steps aggregate plain
+    numbers and dates, which hash; picking whole rows would sort all lines.
     """
-    order = F.struct(-F.unix_date("feed_date"), F.col(PRICE))
-    pick = F.min_by(F.struct(F.col(PRICE), F.col("feed_date")), order)
-    return rows.groupBy(*BRANCH_PRODUCT_KEY).agg(pick.alias("r")).select(
-        *BRANCH_PRODUCT_KEY, F.col(f"r.{PRICE}").alias(PRICE), F.col("r.feed_date").alias("feed_date")
+    daily = rows.groupBy(*BRANCH_PRODUCT_KEY, "feed_date").agg(F.min(PRICE).alias(PRICE))
+    return daily.groupBy(*BRANCH_PRODUCT_KEY).agg(
+        F.max_by(PRICE, "feed_date").alias(PRICE), F.max("feed_date").alias("feed_date")
     )
 
 

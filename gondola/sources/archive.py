@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gondola.sources.delimited import read_chunks
+from gondola.sources.routing import TABLE_WORDS
 
 _DAY_IN_NAME = re.compile(r"(\d{8})")
 
@@ -77,7 +78,9 @@ def _feed_date(archive: str):
 
 
 def _first_line(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
-    if not info.filename.lower().endswith(".csv"):
+    """Header of a member that may be one of the feed's tables, whatever its name ends in."""
+    name = info.filename.rpartition("/")[2].lower()
+    if not any(word in name for word in TABLE_WORDS):
         return None
     with zf.open(info) as f:
         line = f.readline()

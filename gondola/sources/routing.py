@@ -23,6 +23,9 @@ from pyspark.sql import functions as F
 from gondola.functions.text import split_header
 from gondola.schema import TABLE_BRANCHES, TABLE_MERCHANTS, TABLE_PRICES
 
+# Words in a member's file name that mark it as prices, branches or merchants.
+TABLE_WORDS = PRICES_WORD, BRANCHES_WORD, MERCHANTS_WORD = "productos", "sucursal", "comercio"
+
 
 def is_inner_zip(name: Column) -> Column:
     return name.endswith(".zip")
@@ -96,9 +99,9 @@ def routing_kinds(path: Column) -> Column:
     name = base_name(path)
     return F.filter(
         F.array(
-            F.when(name.contains("productos"), F.lit(TABLE_PRICES)),
-            F.when(name.contains("sucursal"), F.lit(TABLE_BRANCHES)),
-            F.when(name.contains("comercio") & ~name.contains("sucursal"), F.lit(TABLE_MERCHANTS)),
+            F.when(name.contains(PRICES_WORD), F.lit(TABLE_PRICES)),
+            F.when(name.contains(BRANCHES_WORD), F.lit(TABLE_BRANCHES)),
+            F.when(name.contains(MERCHANTS_WORD) & ~name.contains(BRANCHES_WORD), F.lit(TABLE_MERCHANTS)),
         ),
         lambda k: k.isNotNull(),
     )

@@ -7,7 +7,10 @@ attempt visible.  Readers use one committed attempt per batch id, so a batch
 replayed after a restart never duplicates lines and nothing written is ever
 overwritten.  The live view keeps, per retailer ZIP, only the lines of its
 newest feed day: a newer day replaces the retailer's lines as soon as its
-batch commits, and an older day landing late is stored but never shown.
+batch commits, and an older day landing late is stored but never shown.  A
+day counts as landed even if none of its lines belongs to the price member
+that is read: every batch also stores one row without a price line
+(``is_line`` false) for each retailer ZIP and day in it.
 
 Chain minima are kept incrementally: after each batch the per-retailer
 partial minima of the retailer ZIPs it touched are recomputed and appended
@@ -74,9 +77,9 @@ def _read(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def newest_days(lines: DataFrame) -> DataFrame:
-    """Lines of each retailer ZIP's newest feed day."""
+    """Price lines of each retailer ZIP's newest feed day."""
     newest = lines.groupBy("inner_zip").agg(F.max("feed_date").alias("feed_date"))
-    return lines.join(newest, ["inner_zip", "feed_date"], "left_semi")
+    return lines.where("is_line").join(newest, ["inner_zip", "feed_date"], "left_semi")
 
 
 def live_prices(spark: SparkSession, live_root: str) -> DataFrame:
@@ -99,7 +102,9 @@ def _merchant_rows(batch: DataFrame, routing: DataFrame) -> DataFrame:
 
 def _price_rows(batch: DataFrame, routing: DataFrame) -> DataFrame:
     routed = batch.join(routing, ["archive", "inner_zip", "member_path"], "left_semi")
-    return routed.select("inner_zip", "feed_date", *clean_price_columns(routed))
+    landed = batch.select("inner_zip", "feed_date").distinct().withColumn("is_line", F.lit(False))
+    lines = routed.select("inner_zip", "feed_date", *clean_price_columns(routed), F.lit(True).alias("is_line"))
+    return lines.unionByName(landed, allowMissingColumns=True)
 
 
 def _partials(spark: SparkSession, live_root: str, zips: DataFrame) -> DataFrame | None:
