@@ -123,3 +123,12 @@ def test_late_lines_equal_brute_force(spark, scratch, sf001):
             )
     want = sorted(((k[0], k[1], *v) for k, v in expected.items()), key=repr)
     assert got == want and want
+
+
+def test_a_newer_day_without_price_lines_replaces_the_older_one(spark):
+    from gondola.streaming.live import newest_days
+
+    # Made-up landings: z1's newer day holds no line of the price file that is read.
+    rows = [("z1", 1, "A", True), ("z1", 1, None, False), ("z1", 2, None, False), ("z2", 1, "B", True), ("z2", 1, None, False)]
+    lines = spark.createDataFrame(rows, "inner_zip string, feed_date int, productos_ean string, is_line boolean")
+    assert [r["productos_ean"] for r in newest_days(lines).collect()] == ["B"]
