@@ -583,7 +583,7 @@ def live_snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
     feed = Feed.read(spark, root)
     q = start_live_prices(spark, stream_table(spark, root, "feed_prices"), feed.members, out, ckpt)
     q.awaitTermination()
-    return live_prices(spark, out)
+    return live_prices(spark, out, all_landed=True)
 
 
 def streaming_chain_min_prices(spark: SparkSession, root: str) -> DataFrame:
@@ -596,10 +596,10 @@ def streaming_chain_min_prices(spark: SparkSession, root: str) -> DataFrame:
     qm = start_live_merchants(spark, stream_table(spark, root, "feed_merchants"), feed.members, out, f"{ckpt}/m")
     qm.awaitTermination()
     qp = start_live_prices(
-        spark, stream_table(spark, root, "feed_prices"), feed.members, out, f"{ckpt}/p", keep_partials=True
+        spark, stream_table(spark, root, "feed_prices"), feed.members, out, f"{ckpt}/p", keep_minima=True
     )
     qp.awaitTermination()
-    return live_chain_min_prices(spark, out)
+    return live_chain_min_prices(spark, out, all_landed=True)
 
 
 def asof_basket_comparison(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from gondola.operators.feed_audit import (
     archive_validation,
@@ -28,6 +27,7 @@ from gondola.operators.feed_audit import (
     routed_price_lines,
     snapshot_load_audit,
 )
+from gondola.plans.storage import read_if_present
 from gondola.schema import (
     MERCHANT_KEY_COLUMNS,
     RAW_BRANCH_COLUMNS,
@@ -61,12 +61,8 @@ class PublishedSnapshot:
 
 
 def _markers(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema("location string, archive string, seq long, published_at string").json(
-            f"{root.rstrip('/')}/{SNAPSHOTS}/*/{MARKER}"
-        )
-    except AnalysisException:
-        return None
+    reader = spark.read.schema("location string, archive string, seq long, published_at string").format("json")
+    return read_if_present(reader, f"{root.rstrip('/')}/{SNAPSHOTS}/*/{MARKER}")
 
 
 def current_snapshot(spark: SparkSession, root: str) -> PublishedSnapshot | None:

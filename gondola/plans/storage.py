@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,3 +31,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, empty location for one run of ``purpose``."""
     return f"{checkpoint_root(spark)}/gondola/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The files at ``path``, or None where nothing was written yet; any other read problem is raised."""
+    try:
+        return reader.load(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise

@@ -14,17 +14,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
+from gondola.plans.storage import read_if_present
 
 MARKS = "_marks"
 
 
 def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
-    try:
-        marks = spark.read.schema("version long, location string").json(f"{root.rstrip('/')}/{MARKS}/*")
-        row = marks.orderBy(F.desc("version"), "location").first()
-    except AnalysisException:
-        return None
+    reader = spark.read.schema("version long, location string").format("json")
+    marks = read_if_present(reader, f"{root.rstrip('/')}/{MARKS}/*")
+    row = None if marks is None else marks.orderBy(F.desc("version"), "location").first()
     return None if row is None else (row["version"], row["location"])
 
 

@@ -73,17 +73,17 @@ def test_live_snapshot_and_chain_minima_equal_batch_definitions(spark, scratch,
     out, ckpt = os.path.join(scratch, "live"), os.path.join(scratch, "ckpt")
     start_live_merchants(spark, stream_table(spark, sf001, "feed_merchants"), feed.members, out, ckpt + "/m").awaitTermination()
     start_live_prices(
-        spark, stream_table(spark, sf001, "feed_prices"), feed.members, out, ckpt + "/p", keep_partials=True
+        spark, stream_table(spark, sf001, "feed_prices"), feed.members, out, ckpt + "/p", keep_minima=True
     ).awaitTermination()
     # A restart finds nothing new and changes nothing.
     start_live_prices(
-        spark, stream_table(spark, sf001, "feed_prices"), feed.members, out, ckpt + "/p", keep_partials=True
+        spark, stream_table(spark, sf001, "feed_prices"), feed.members, out, ckpt + "/p", keep_minima=True
     ).awaitTermination()
 
     lines = extract_prices(feed, None, lineage=("inner_zip", "feed_date"))
     newest = lines.groupBy("inner_zip").agg(F.max("feed_date").alias("feed_date"))
     expected = lines.join(newest, ["inner_zip", "feed_date"], "left_semi").select(*LIVE_PRICE_COLUMNS)
-    assert table(live_prices(spark, out)) == table(expected)
+    assert table(live_prices(spark, out, all_landed=True)) == table(expected)
 
     merchants = (
         extract_merchants(feed, None, lineage=("inner_zip", "feed_date"))
@@ -97,7 +97,7 @@ def test_live_snapshot_and_chain_minima_equal_batch_definitions(spark, scratch,
         .groupBy("comercio_bandera_nombre", "productos_ean")
         .agg(F.min("productos_precio_lista").alias("precio_minimo"))
     )
-    assert table(live_chain_min_prices(spark, out)) == table(want)
+    assert table(live_chain_min_prices(spark, out, all_landed=True)) == table(want)
 
 
 def test_late_lines_equal_brute_force(spark, scratch, sf001):
@@ -125,10 +125,71 @@ def test_late_lines_equal_brute_force(spark, scratch, sf001):
     assert got == want and want
 
 
-def test_a_newer_day_without_price_lines_replaces_the_older_one(spark):
-    from gondola.streaming.live import newest_days
+class Landing:
+    """Made-up price lines that land file by file in a live table."""
 
-    # Made-up landings: z1's newer day holds no line of the price file that is read.
-    rows = [("z1", 1, "A", True), ("z1", 1, None, False), ("z1", 2, None, False), ("z2", 1, "B", True), ("z2", 1, None, False)]
-    lines = spark.createDataFrame(rows, "inner_zip string, feed_date int, productos_ean string, is_line boolean")
-    assert [r["productos_ean"] for r in newest_days(lines).collect()] == ["B"]
+    def __init__(self, spark, folder):
+        from gondola.streaming import live
+
+        self.spark, self.live, self.folder, self.files = spark, live, folder, 0
+        members = [(f"a{day}", "z1.zip", "productos.csv") for day in (1, 2, 3)] + [("a1", "z2.zip", "productos.csv")]
+        self.members = spark.createDataFrame(
+            [(*m, 1, None, None, None) for m in members],
+            "archive string, inner_zip string, member_path string, entry_order int, header string, "
+            "feed_date date, published_at timestamp",
+        )
+
+    def lines(self, *rows):
+        """Rows: day, retailer ZIP, hour of publication, EAN, price and, if another, the member."""
+        texts = [
+            (f"a{day}", f"2026-06-0{day}", f"2026-06-0{day} {hour:02}:00:00", z, *(member or ["productos.csv"]), "1", "1", ean, price)
+            for day, z, hour, ean, price, *member in rows
+        ]
+        df = self.spark.createDataFrame(
+            texts,
+            "archive string, feed_date string, published_at string, inner_zip string, member_path string, "
+            "id_comercio string, id_bandera string, productos_ean string, productos_precio_lista string",
+        )
+        return df.withColumns({"feed_date": F.to_date("feed_date"), "published_at": F.to_timestamp("published_at")})
+
+    def land(self, *rows):
+        df = self.lines(*rows)
+        df.coalesce(1).write.parquet(f"{self.folder}/in/part={self.files}")
+        self.files += 1
+        stream = self.spark.readStream.schema(df.schema).parquet(f"{self.folder}/in/*")
+        out, checkpoint = f"{self.folder}/live", f"{self.folder}/checkpoint"
+        self.live.start_live_prices(self.spark, stream, self.members, out, checkpoint, keep_minima=True).awaitTermination()
+
+    def shown(self, **options):
+        return sorted(r["productos_ean"] for r in self.live.live_prices(self.spark, f"{self.folder}/live", **options).collect())
+
+
+def test_a_retailers_new_day_is_shown_only_once_it_is_whole(spark, scratch):
+    landing = Landing(spark, scratch)
+    landing.land((1, "z1.zip", 8, "A", "1"), (1, "z1.zip", 8, "B", "2"), (1, "z2.zip", 9, "C", "3"))
+    assert landing.shown() == ["A", "B"]
+    assert landing.shown(all_landed=True) == ["A", "B", "C"]
+    # The second day of z1 arrives in three batches; until the next landing begins, readers see the first.
+    for ean in ("D", "E", "F"):
+        landing.land((2, "z1.zip", 8, ean, "4"))
+        assert landing.shown() == ["A", "B", "C"]
+    # A batch written again after a failure adds no lines.
+    again = landing.live._price_batch_writer(landing.live._routing(landing.members, "prices"), f"{scratch}/live", True)
+    again(landing.lines((2, "z1.zip", 8, "F", "4")), 3)
+    assert landing.shown(all_landed=True) == ["C", "D", "E", "F"]
+    # The third day of z1 has only lines of a member that is not read, and still replaces the second.
+    landing.land((3, "z1.zip", 8, "G", "5", "productos_2.csv"))
+    assert landing.shown() == ["C", "D", "E", "F"]
+    assert landing.shown(all_landed=True) == ["C"]
+
+
+def test_only_missing_files_count_as_not_yet_written(spark, scratch):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from gondola.plans.storage import read_if_present
+
+    assert read_if_present(spark.read.format("parquet"), f"{scratch}/none") is None
+    os.mkdir(f"{scratch}/empty")
+    with pytest.raises(AnalysisException):
+        read_if_present(spark.read.format("parquet"), f"{scratch}/empty")
