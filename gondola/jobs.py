@@ -485,6 +485,19 @@ def snapshot_publish(spark: SparkSession, root: str) -> DataFrame:
     return publish_snapshot(spark, fresh_dir(spark, "snapshot-publish"), archive, snapshot_from_feed(feed, archive))
 
 
+def product_catalogue(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the current snapshot and return its product table, which searches read instead of all price lines."""
+    from gondola.plans.snapshot import TABLE_PRODUCTS, publish_snapshot, read_side_table, validate_archive
+    from gondola.plans.storage import fresh_dir
+
+    feed = Feed.read(spark, root)
+    archive = current_archive(feed)
+    validate_archive(feed, archive)
+    out = fresh_dir(spark, "product-catalogue")
+    publish_snapshot(spark, out, archive, snapshot_from_feed(feed, archive))
+    return read_side_table(spark, out, TABLE_PRODUCTS)
+
+
 def ean_point_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Publish the current snapshot clustered by EAN, then fetch every stored row of the most requested EAN."""
     from gondola.plans.snapshot import ean_point_lookup as lookup_ean

@@ -44,6 +44,11 @@ def product_search(prices: DataFrame, text: str | None, limit: int = DEFAULT_SEA
     return hits.distinct().orderBy(*_nulls_last_order("productos_descripcion", EAN)).limit(limit)
 
 
+def product_catalogue(prices: DataFrame) -> DataFrame:
+    """The distinct (EAN, description) pairs of all price lines; ``product_search`` finds the same in them."""
+    return prices.select(EAN, "productos_descripcion").dropna().distinct()
+
+
 def product_price_detail(prices: DataFrame, merchants: DataFrame, ean: str | None) -> DataFrame:
     """One EAN's cheapest counting price per (chain, description), cheapest first."""
     if ean is not None and not isinstance(ean, str):

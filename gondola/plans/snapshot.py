@@ -27,6 +27,7 @@ from gondola.operators.feed_audit import (
     routed_price_lines,
     snapshot_load_audit,
 )
+from gondola.operators.lookup import product_catalogue
 from gondola.plans.storage import read_if_present
 from gondola.schema import (
     MERCHANT_KEY_COLUMNS,
@@ -75,7 +76,7 @@ def current_snapshot(spark: SparkSession, root: str) -> PublishedSnapshot | None
 
 
 def read_side_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """A table written next to the current snapshot (``price_quarantine``, ``load_audit``)."""
+    """A table written next to the current snapshot (``products``, ``price_quarantine``, ``load_audit``)."""
     snap = current_snapshot(spark, root)
     if snap is None:
         raise FileNotFoundError(f"no published snapshot under {root}")
@@ -93,6 +94,9 @@ def read_snapshot(spark: SparkSession, root: str) -> Snapshot:
     )
 
 
+# Distinct products, written next to the three tables so that searches need not scan all price lines.
+TABLE_PRODUCTS = "products"
+
 # Rows per clustered price file: about 100-200 MB of Parquet.
 ROWS_PER_FILE = 4_000_000
 
@@ -137,6 +141,8 @@ def publish_snapshot(
     )
     tables.branches.write.mode("error").parquet(f"{location}/{TABLE_BRANCHES}")
     tables.merchants.write.mode("error").parquet(f"{location}/{TABLE_MERCHANTS}")
+    products = product_catalogue(spark.read.parquet(f"{location}/{TABLE_PRICES}"))
+    products.write.mode("error").parquet(f"{location}/{TABLE_PRODUCTS}")
     for name, df in (side_tables or {}).items():
         df.write.mode("error").parquet(f"{location}/{name}")
     counts = [

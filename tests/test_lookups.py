@@ -122,3 +122,17 @@ def test_store_basket_prices_each_branch_alone(tables):
         ("1", "1", "11", "Alfa", 150.50, 2),
     ]
     assert rows(lookup.store_basket_comparison(p, m, [A, A])) == []
+
+
+def test_searching_the_published_products_equals_searching_price_lines(spark, scratch):
+    from gondola.operators.lookup import product_search
+    from gondola.plans.snapshot import publish_snapshot, read_side_table
+    from gondola.sources.extract import Snapshot
+    from tests import fixtures
+
+    prices, merchants = fixtures.prices(spark), fixtures.merchants(spark)
+    publish_snapshot(spark, scratch, "a", Snapshot(prices=prices, branches=merchants, merchants=merchants))
+    products = read_side_table(spark, scratch, "products")
+    assert sorted(map(tuple, products.collect())) == sorted({(r[0], r[5]) for r in fixtures.PRICE_ROWS if r[0]})
+    for text in ("leche", "caf_", "100%"):
+        assert product_search(products, text).collect() == product_search(prices, text).collect() != []
