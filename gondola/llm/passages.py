@@ -1,14 +1,15 @@
 """Removal of passages that documents repeat from one another.
 
-Each text is cut into variable chunks where a gear rolling hash of the last bytes says
-so, at a word's start.  Cuts depend on the nearby text alone, so a copied passage
-is cut alike wherever it stands, whatever was inserted before it.  The digest of
-every run of chunks with at least ``min_words`` words is kept in the document with the
-least ``doc_id`` that has it, and cut out of all others.
+Each text is cut into variable chunks at the words before which a gear rolling hash of
+the last bytes is the least among some window of neighbouring words.  Cuts depend on the
+nearby text alone, so a copied passage is cut alike wherever it stands, whatever was
+inserted before it.  The digest of every run of chunks with at least ``min_words`` words is
+kept in the document with the least ``doc_id`` that has it, and cut out of all others.
 
-Cuts rarely fall on a passage's own ends, so up to a few words at either end stay, and
-a run must be shorter than the passages to catch: 20 words find passages of 50 and
-more.  Repeats within one document stay.
+Every window holds a cut, so no chunk is longer than a window, and with 20 words to a run
+every passage of 50 words or more holds a run that all its copies share.  Cuts rarely
+fall on a passage's own ends, so some words at either end stay.  Repeats within one
+document stay.
 
 Null texts become empty.  Rows that repeat a ``doc_id`` and its text count as one document
 and are cut alike; rows without one stay whole.  Other columns pass through.
@@ -17,6 +18,7 @@ and are cut alike; rows without one stay whole.  Other columns pass through.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,15 +44,28 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
     return rolled
 
 
+def window_minima(values: np.ndarray, text: np.ndarray, width: int) -> np.ndarray:
+    """Whether each value is the least of some ``width`` neighbours that all belong to one text."""
+    count = max(len(values) - width + 1, 0)
+    least = reduce(np.minimum, (values[i : i + count] for i in range(width)))
+    least = np.where(text[:count] == text[width - 1 :], least, U(0))
+    highest = np.zeros_like(values)
+    for i in range(width):
+        np.maximum(highest[i : i + count], least, out=highest[i : i + count])
+    return values == highest
+
+
 def chunk_runs(data: np.ndarray, offsets: np.ndarray, chunk_words: int, min_words: int) -> tuple[np.ndarray, ...]:
     """Runs of chunks with at least ``min_words`` words: text number, first byte, end byte in the text, digest."""
     starts, ends, firsts = word_spans(data, offsets)
     if not len(starts):
         return tuple(np.zeros(0, np.int64) for _ in range(4))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
-    cut = np.zeros(len(starts), bool)
-    cut[1:] = gear_hashes(data)[ends[:-1] - 1] < U((1 << 64) // chunk_words)
-    cut &= starts - offsets[text] > WINDOW  # the window must lie within the text
+    before = np.append(0, ends[:-1])
+    inside = before - offsets[text] >= WINDOW  # the hashed bytes must lie within the text
+    hashes = np.where(inside, gear_hashes(data)[before - 1], ~U(0))
+    # Of random values, 2 in width + 1 are the least of a window.
+    cut = inside & window_minima(hashes, text, 2 * chunk_words - 1)
     cut[firsts[:-1][np.diff(firsts) > 0]] = True
     opens = np.flatnonzero(cut)
     bounds = np.append(opens, len(starts))

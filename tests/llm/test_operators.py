@@ -92,6 +92,16 @@ def test_repeated_passages(docs, empty):
     assert passages.drop_repeated_passages(empty).count() == 0
 
 
+def test_every_passage_of_fifty_words_is_cut(spark):
+    """Each made-up passage stands in two documents, between words of their own."""
+    shared = [words(1000 + i, 50) for i in range(1000)]
+    rows = [(2 * i + j, f"{words(5000 + 2 * i + j, 30)} {p} {words(9000 + 2 * i + j, 30)}") for i, p in enumerate(shared) for j in (0, 1)]
+    out = by_id(passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    inner = [" ".join(p.split()[15:30]) for p in shared]
+    assert all(part in out[2 * i]["text"] for i, part in enumerate(inner))
+    assert not [i for i, part in enumerate(inner) if part in out[2 * i + 1]["text"]]
+
+
 def test_fingerprints(docs, empty):
     rows = fingerprints.compare_with_edits(docs).collect()
     out = {r["doc_id"]: r for r in rows}
