@@ -30,7 +30,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut passages that several documents share out of all but one."""
+    """Leave passages that stand in several places in one of them only."""
     return passages.drop_repeated_passages(docs)
 
 

@@ -54,7 +54,7 @@ def pack_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents, with passages that several of them share left in one only."""
+    """All documents, with passages that stand in several places left in one of them only."""
     return passages.drop_repeated_passages(read_table(spark, folder, "documents"))
 
 

@@ -1,15 +1,15 @@
-"""Removal of passages that documents repeat from one another.
+"""Removal of passages that documents repeat from one another or within themselves.
 
 Each text is cut into variable chunks at the words before which a gear rolling hash of
 the last bytes is the least among some window of neighbouring words.  Cuts depend on the
 nearby text alone, so a copied passage is cut alike wherever it stands, whatever was
-inserted before it.  The digest of every run of chunks with at least ``min_words`` words is
-kept in the document with the least ``doc_id`` that has it, and cut out of all others.
+inserted before it.  Every run of chunks with at least ``min_words`` words is kept where it
+first stands in the document with the least ``doc_id`` that has it, and cut out of all other
+places, but for those that overlap the kept one.
 
 Every window holds a cut, so no chunk is longer than a window, and with 20 words to a run
 every passage of 50 words or more holds a run that all its copies share.  Cuts rarely
-fall on a passage's own ends, so some words at either end stay.  Repeats within one
-document stay.
+fall on a passage's own ends, so some words at either end stay.
 
 Null texts become empty.  Rows that repeat a ``doc_id`` and its text count as one document
 and are cut alike; rows without one stay whole.  Other columns pass through.
@@ -81,6 +81,12 @@ def chunk_runs(data: np.ndarray, offsets: np.ndarray, chunk_words: int, min_word
     return own, starts[opens] - offsets[own], stop - offsets[own], span_hashes(words, opens, closes).view(np.int64)
 
 
+def repeats_in_text(own: np.ndarray, first: np.ndarray, end: np.ndarray, digest: np.ndarray) -> np.ndarray:
+    """Whether each run stands earlier in its text too, and does not overlap the first such place."""
+    _, earliest, group = np.unique(mix(own.astype(U)) ^ digest.view(U), return_index=True, return_inverse=True)
+    return first >= end[earliest][group]
+
+
 def _runs(chunk_words: int, min_words: int):
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,7 +94,9 @@ def _runs(chunk_words: int, min_words: int):
             for data, offsets in text_slices(batch.column(1)):
                 own, first, end, digest = chunk_runs(data, offsets, chunk_words, min_words)
                 ids = batch.column(0).slice(at).take(pa.array(own))
-                yield pa.record_batch([ids, pa.array(first), pa.array(end), pa.array(digest)], ["doc_id", "first", "end", "digest"])
+                again = repeats_in_text(own, first, end, digest)
+                columns = {"doc_id": ids, "first": first, "end": end, "digest": digest, "again": again}
+                yield pa.RecordBatch.from_pydict(columns)
                 at += len(offsets) - 1
 
     return runs
@@ -104,16 +112,16 @@ def _parts(text: Column, kept: Column) -> Column:
 def unrepeated_parts(docs: DataFrame, chunk_words: int, min_words: int) -> DataFrame:
     """For each document that loses passages, the byte spans it keeps: doc_id, kept."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = texts.mapInArrow(_runs(chunk_words, min_words), "doc_id long, first long, end long, digest long")
+    runs = texts.mapInArrow(_runs(chunk_words, min_words), "doc_id long, first long, end long, digest long, again boolean")
     repeated = (
         runs.groupBy("digest")
-        .agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"))
-        .where("keeper < last")
+        .agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.max("again").alias("again"))
+        .where("keeper < last or again")
         .select("digest", "keeper")
     )
     cuts = (
         runs.join(staged(repeated, "repeated-runs"), "digest")
-        .where("doc_id != keeper")
+        .where("doc_id != keeper or again")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).cast("array<struct<first:int,end:int>>").alias("cuts"))
     )
@@ -127,7 +135,7 @@ def unrepeated_parts(docs: DataFrame, chunk_words: int, min_words: int) -> DataF
 
 
 def drop_repeated_passages(docs: DataFrame, chunk_words: int = 5, min_words: int = 20) -> DataFrame:
-    """``docs`` with every repeated passage left in one document only."""
+    """``docs`` with every repeated passage left in one place only."""
     kept = staged(unrepeated_parts(docs, chunk_words, min_words), "unrepeated-parts").withColumnsRenamed({"doc_id": "_id", "kept": "_kept"})
     joined = docs.join(kept, F.col("doc_id") == F.col("_id"), "left")
     return with_text(joined, F.when(F.col("_kept").isNull(), text_or_empty()).otherwise(_parts(F.col("text"), F.col("_kept")))).select(docs.columns)

@@ -102,6 +102,20 @@ def test_every_passage_of_fifty_words_is_cut(spark):
     assert not [i for i, part in enumerate(inner) if part in out[2 * i + 1]["text"]]
 
 
+def test_passages_repeated_within_a_document_are_cut(spark):
+    """Made-up texts: a passage three times in one document and twice in a later one, and one phrase over and over."""
+    passage, phrase = words(1, 60), words(2, 10)
+    often = " ".join(f"{words(10 + i, 40)} {passage}" for i in range(3))
+    rows = [(1, often), (1, often), (2, f"{passage} {words(20, 40)} {passage}"), (3, " ".join([phrase] * 30)), (4, words(30, 300))]
+    out = by_id(passages.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")))
+    inner = " ".join(passage.split()[15:40])
+    assert out[1]["text"].startswith(f"{words(10, 40)} {passage}") and out[1]["text"].count(inner) == 1
+    assert all(words(10 + i, 40) in out[1]["text"] for i in range(3))
+    assert inner not in out[2]["text"] and words(20, 40) in out[2]["text"]
+    assert out[3]["text"].startswith(f"{phrase} {phrase}") and out[3]["text"].count(phrase) < 10
+    assert out[4]["text"] == words(30, 300)
+
+
 def test_fingerprints(docs, empty):
     rows = fingerprints.compare_with_edits(docs).collect()
     out = {r["doc_id"]: r for r in rows}
