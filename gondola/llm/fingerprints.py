@@ -53,7 +53,9 @@ def next_level(names: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.nda
         labels = coin_toss(labels, first)
     low = np.ones(len(labels), bool)
     low[1:] = labels[1:] < labels[:-1]
-    low[:-1] &= labels[:-1] < labels[1:]
+    before_next = labels[:-1] < labels[1:]
+    before_next[first[1:] - 1] = True  # the next label belongs to another text
+    low[:-1] &= before_next
     low[first] = True
     starts = np.flatnonzero(low)
     return span_hashes(names, starts, np.append(starts[1:], len(names))), np.searchsorted(starts, first)

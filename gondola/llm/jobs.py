@@ -1,11 +1,27 @@
-"""Ready-to-run corpus jobs: ``job(spark, folder)`` over ``documents``, ``pages`` and ``labels``."""
+"""Ready-to-run corpus jobs: ``job(spark, folder)`` over ``documents``, ``pages``, ``labels`` and ``embeddings``."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.llm import bpe, exact_dedup, fingerprints, line_dedup, minhash, packing, passages, quality, toxicity, warc
+from gondola.llm import (
+    alignment,
+    bpe,
+    clustering,
+    exact_dedup,
+    fingerprints,
+    line_dedup,
+    minhash,
+    packing,
+    passages,
+    quality,
+    simhash,
+    toxicity,
+    warc,
+)
 from gondola.llm.tables import read_table, staged
 from gondola.plans.storage import fresh_dir
 
@@ -71,3 +87,28 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Score all documents for quality with a model trained on a part of the labels."""
     return quality.score_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def align_tokenisers(spark: SparkSession, folder: str) -> DataFrame:
+    """Align the tokens of two tokenisers in all documents, and rate each document's links by the whole corpus."""
+    aligned = alignment.align_tokens(read_table(spark, folder, "documents"))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    rated = alignment.with_pair_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def similar_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Group documents whose 64-bit fingerprints differ in two bits at most."""
+    return simhash.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Cluster all embeddings around 16 centroids; returns each vector's cluster, and how tight the clusters are."""
+    assigned, centroids = clustering.cluster_vectors(read_table(spark, folder, "embeddings"))
+    assigned = staged(assigned, "assigned-vectors")
+    digests = [(i, hashlib.sha256(",".join(map(str, c.tolist())).encode()).hexdigest()) for i, c in enumerate(centroids)]
+    inertia = assigned.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    # One row for each centroid.
+    clusters = inertia.join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster")
+    clusters = clusters.withColumn("inertia", inertia.agg(F.sum("cluster_inertia")).scalar())
+    return assigned.join(clusters, "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gondola.llm.tables import staged, text_or_empty, with_text
+from gondola.llm.tables import packed, staged, text_or_empty, unpacked
 
 BLANKS = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -57,20 +57,22 @@ def repeated_lines(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
-    """``docs`` without its repeated lines, plus ``n_lines`` (before) and ``n_dropped``."""
-    row = docs.select("doc_id", F.struct(*docs.columns).alias("_row"), _lines().alias("_lines"))
-    dropped = repeated_lines(docs, min_chars, min_docs).withColumnsRenamed({"doc_id": "_id", "dropped": "_dropped"})
+def _remaining(docs: DataFrame, min_chars: int, min_docs: int) -> DataFrame:
+    """The packed rows of ``docs`` with their lines, the positions of dropped ones and the text that is left."""
+    dropped = repeated_lines(docs, min_chars, min_docs).withColumnsRenamed({"doc_id": "_of", "dropped": "_dropped"})
     # array_except looks positions up in a hash set and keeps their order.
     kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
     text = F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")
-    joined = row.join(dropped, F.col("doc_id") == F.col("_id"), "left")
-    return joined.select(
-        *[
-            (F.when(F.col("_dropped").isNull(), text_or_empty("_row.text")).otherwise(text) if c == "text" else F.col(f"_row.`{c}`")).alias(c)
-            for c in docs.columns
-            if c not in ("n_lines", "n_dropped")
-        ],
+    joined = packed(docs, _lines().alias("_lines")).join(dropped, F.col("_id") == F.col("_of"), "left")
+    return joined.withColumn("_left", F.when(F.col("_dropped").isNull(), text_or_empty("_row.text")).otherwise(text))
+
+
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
+    """``docs`` without its repeated lines, plus ``n_lines`` (before) and ``n_dropped``, which replace columns of these names."""
+    rows = _remaining(docs, min_chars, min_docs)
+    columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    return rows.select(
+        *[(F.col("_left") if c == "text" else F.col(f"_row.`{c}`")).alias(c) for c in columns],
         F.size("_lines").cast("long").alias("n_lines"),
         F.coalesce(F.size("_dropped"), F.lit(0)).cast("long").alias("n_dropped"),
     )
@@ -78,4 +80,4 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5)
 
 def without_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -> DataFrame:
     """``docs`` with the same columns, without its repeated lines."""
-    return with_text(drop_repeated_lines(docs, min_chars, min_docs), F.col("text")).select(docs.columns)
+    return unpacked(_remaining(docs, min_chars, min_docs), docs.columns, F.col("_left"))

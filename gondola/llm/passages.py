@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gondola.llm.spans import U, mix, span_hashes, text_slices, word_spans
-from gondola.llm.tables import staged, text_or_empty, with_text
+from gondola.llm.tables import packed, staged, text_or_empty, unpacked
 
 GEAR = mix(np.arange(256, dtype=U) + U(0x6EA2))
 WINDOW = 16
@@ -56,10 +56,10 @@ def window_minima(values: np.ndarray, text: np.ndarray, width: int) -> np.ndarra
 
 
 def chunk_runs(data: np.ndarray, offsets: np.ndarray, chunk_words: int, min_words: int) -> tuple[np.ndarray, ...]:
-    """Runs of chunks with at least ``min_words`` words: text number, first byte, end byte in the text, digest."""
+    """Runs of chunks with at least ``min_words`` words: text number, first byte, end byte in the text, and two digests."""
     starts, ends, firsts = word_spans(data, offsets)
     if not len(starts):
-        return tuple(np.zeros(0, np.int64) for _ in range(4))
+        return tuple(np.zeros(0, np.int64) for _ in range(5))
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
     before = np.append(0, ends[:-1])
     inside = before - offsets[text] >= WINDOW  # the hashed bytes must lie within the text
@@ -78,7 +78,9 @@ def chunk_runs(data: np.ndarray, offsets: np.ndarray, chunk_words: int, min_word
     stop = np.append(starts, 0)[closes]
     at_end = closes == firsts[own + 1]
     stop[at_end] = offsets[own + 1][at_end]
-    return own, starts[opens] - offsets[own], stop - offsets[own], span_hashes(words, opens, closes).view(np.int64)
+    # Two independent digests: with very many runs, chance makes one alone equal for different texts.
+    digests = (span_hashes(w, opens, closes).view(np.int64) for w in (words, mix(words ^ U(0x5EC0))))
+    return own, starts[opens] - offsets[own], stop - offsets[own], *digests
 
 
 def repeats_in_text(own: np.ndarray, first: np.ndarray, end: np.ndarray, digest: np.ndarray) -> np.ndarray:
@@ -92,10 +94,10 @@ def _runs(chunk_words: int, min_words: int):
         for batch in batches:
             at = 0
             for data, offsets in text_slices(batch.column(1)):
-                own, first, end, digest = chunk_runs(data, offsets, chunk_words, min_words)
+                own, first, end, digest, check = chunk_runs(data, offsets, chunk_words, min_words)
                 ids = batch.column(0).slice(at).take(pa.array(own))
                 again = repeats_in_text(own, first, end, digest)
-                columns = {"doc_id": ids, "first": first, "end": end, "digest": digest, "again": again}
+                columns = {"doc_id": ids, "first": first, "end": end, "digest": digest, "check": check, "again": again}
                 yield pa.RecordBatch.from_pydict(columns)
                 at += len(offsets) - 1
 
@@ -112,15 +114,15 @@ def _parts(text: Column, kept: Column) -> Column:
 def unrepeated_parts(docs: DataFrame, chunk_words: int, min_words: int) -> DataFrame:
     """For each document that loses passages, the byte spans it keeps: doc_id, kept."""
     texts = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = texts.mapInArrow(_runs(chunk_words, min_words), "doc_id long, first long, end long, digest long, again boolean")
+    runs = texts.mapInArrow(_runs(chunk_words, min_words), "doc_id long, first long, end long, digest long, check long, again boolean")
     repeated = (
-        runs.groupBy("digest")
+        runs.groupBy("digest", "check")
         .agg(F.min("doc_id").alias("keeper"), F.max("doc_id").alias("last"), F.max("again").alias("again"))
         .where("keeper < last or again")
-        .select("digest", "keeper")
+        .select("digest", "check", "keeper")
     )
     cuts = (
-        runs.join(staged(repeated, "repeated-runs"), "digest")
+        runs.join(staged(repeated, "repeated-runs"), ["digest", "check"])
         .where("doc_id != keeper or again")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_list(F.struct("first", "end"))).cast("array<struct<first:int,end:int>>").alias("cuts"))
@@ -136,6 +138,7 @@ def unrepeated_parts(docs: DataFrame, chunk_words: int, min_words: int) -> DataF
 
 def drop_repeated_passages(docs: DataFrame, chunk_words: int = 5, min_words: int = 20) -> DataFrame:
     """``docs`` with every repeated passage left in one place only."""
-    kept = staged(unrepeated_parts(docs, chunk_words, min_words), "unrepeated-parts").withColumnsRenamed({"doc_id": "_id", "kept": "_kept"})
-    joined = docs.join(kept, F.col("doc_id") == F.col("_id"), "left")
-    return with_text(joined, F.when(F.col("_kept").isNull(), text_or_empty()).otherwise(_parts(F.col("text"), F.col("_kept")))).select(docs.columns)
+    kept = staged(unrepeated_parts(docs, chunk_words, min_words), "unrepeated-parts").withColumnsRenamed({"doc_id": "_of", "kept": "_kept"})
+    joined = packed(docs).join(kept, F.col("_id") == F.col("_of"), "left")
+    parts = _parts(F.col("_row.text"), F.col("_kept"))
+    return unpacked(joined, docs.columns, F.when(F.col("_kept").isNull(), text_or_empty("_row.text")).otherwise(parts))

@@ -24,6 +24,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 OTHER, LETTER, NUMBER, BLANK = range(4)
 SUFFIXES = ("s", "t", "re", "ve", "m", "ll", "d")
 CACHE_TOKENS = 200_000
+CACHE_LENGTH = 200  # longer pre-tokens are encoded anew each time
 
 
 @cache
@@ -72,23 +73,49 @@ def gather(flat: np.ndarray, offsets: np.ndarray, wanted: np.ndarray) -> tuple[n
     return flat[np.repeat(offsets[:-1][wanted] - ends[:-1], sizes) + np.arange(ends[-1])], ends
 
 
+def distinct_spans(text: str, points: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for every span's content, and the first span of each number; the spans fill the text."""
+
+    def numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        codes, distinct = pd.factorize(values)
+        first = np.zeros(len(distinct), np.int64)
+        first[codes[::-1]] = np.arange(len(codes))[::-1]
+        return codes, first
+
+    offsets = np.append(starts, len(points))
+    codes, first = numbered(span_hashes(points, starts, offsets[1:]))
+    # Equal hashes only suggest equal content: putting each number's first span in its places must give the text.
+    copied, ends = gather(points, offsets, first[codes])
+    if np.array_equal(ends, offsets) and np.array_equal(copied, points):
+        return codes, first
+    return numbered(np.array([text[a:b] for a, b in zip(starts.tolist(), offsets[1:].tolist())], object))
+
+
 class PretokenEncoder:
     """Encodes texts with ``encode_many``, which gives the ids of each of a list of pre-tokens.
 
-    Ids of recent pre-tokens are kept in two generations of bounded size.
+    ``find_starts`` says where pre-tokens start.  Ids of recent pre-tokens are kept in two
+    generations of bounded size.
     """
 
-    def __init__(self, encode_many: Callable[[list[str]], list[list[int]]]):
-        self.encode_many = encode_many
-        self.recent: dict[int, bytes] = {}
-        self.older: dict[int, bytes] = {}
-
-    def _ids(self, text: str, keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> list[bytes]:
-        found = [self.recent.get(k) or self.older.get(k) for k in keys.tolist()]
+    def __init__(
+        self,
+        encode_many: Callable[[list[str]], list[list[int]]],
+        find_starts: Callable[[np.ndarray, np.ndarray], np.ndarray] = pretoken_starts,
+    ):
+        self.encode_many, self.find_starts = encode_many, find_starts
+        self.recent: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, pretokens: list[str]) -> list[bytes]:
+        found = [*map(self.recent.get, pretokens)]
+        for i in [i for i, ids in enumerate(found) if ids is None]:
+            found[i] = self.older.get(pretokens[i])
         new = [i for i, ids in enumerate(found) if ids is None]
-        pretokens = [text[a:b] for a, b in zip(starts[new].tolist(), ends[new].tolist())]
-        for i, key, ids in zip(new, keys[new].tolist(), self.encode_many(pretokens)):
-            found[i] = self.recent[key] = array("i", ids).tobytes()
+        for i, ids in zip(new, self.encode_many([pretokens[i] for i in new])):
+            found[i] = array("i", ids).tobytes()
+            if len(pretokens[i]) <= CACHE_LENGTH:
+                self.recent[pretokens[i]] = found[i]
         if len(self.recent) > CACHE_TOKENS:
             self.recent, self.older = {}, self.recent
         return found
@@ -96,19 +123,20 @@ class PretokenEncoder:
     def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids, offsets of each text's ids and the end) of successive groups of texts."""
         for data, byte_offsets in text_slices(texts):
-            text = data.tobytes().decode()
-            points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-            # Bytes that continue a character are no code point of their own.
-            offsets = np.append(0, np.cumsum((data & 0xC0) != 0x80))[byte_offsets]
-            if not len(points):
-                yield np.zeros(0, np.int32), offsets
-                continue
-            starts = pretoken_starts(points, offsets)
-            ends = np.append(starts[1:], len(points))
-            codes, keys = pd.factorize(span_hashes(points, starts, ends))
-            example = np.zeros(len(keys), np.int64)
-            example[codes[::-1]] = np.arange(len(codes))[::-1]
-            ids = self._ids(text, keys, starts[example], ends[example])
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            flat, token_ends = gather(np.frombuffer(b"".join(ids), np.int32), np.append(0, np.cumsum(sizes)), codes)
-            yield flat, token_ends[np.searchsorted(starts, offsets)]
+            yield self.encode_slice(data, byte_offsets)
+
+    def encode_slice(self, data: np.ndarray, byte_offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, offsets of each text's ids and the end) of texts that lie one after the other in ``data``."""
+        text = data.tobytes().decode()
+        points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        # Bytes that continue a character are no code point of their own.
+        offsets = np.append(0, np.cumsum((data & 0xC0) != 0x80))[byte_offsets]
+        if not len(points):
+            return np.zeros(0, np.int32), offsets
+        starts = self.find_starts(points, offsets)
+        codes, first = distinct_spans(text, points, starts)
+        ends = np.append(starts[1:], len(points))
+        ids = self._ids([text[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        flat, token_ends = gather(np.frombuffer(b"".join(ids), np.int32), np.append(0, np.cumsum(sizes)), codes)
+        return flat, token_ends[np.searchsorted(starts, offsets)]

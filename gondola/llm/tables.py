@@ -23,11 +23,17 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_or_empty(column: str = "text") -> Column:
-    return F.coalesce(F.col(column), F.lit(""))
+def packed(docs: DataFrame, *extra: Column) -> DataFrame:
+    """``doc_id`` as ``_id``, the whole row as ``_row``, and ``extra``, so that no column of ``docs`` can clash with others."""
+    return docs.select(F.col("doc_id").alias("_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *extra)
+
 
+def unpacked(rows: DataFrame, columns: list[str], text: Column) -> DataFrame:
+    """The packed rows' ``columns`` again, with ``text`` for their text and its character count kept in step."""
+    with_new = rows.withColumn("_text", text)
+    new = {"text": F.col("_text"), "n_chars": F.char_length("_text").cast("long")}
+    return with_new.select(*[new.get(c, F.col(f"_row.`{c}`")).alias(c) for c in columns])
 
-def with_text(docs: DataFrame, text: Column) -> DataFrame:
-    """``docs`` with its text replaced, and its character count kept in step."""
-    changed = docs.withColumn("text", text)
-    return changed.withColumn("n_chars", F.char_length("text").cast("long")) if "n_chars" in docs.columns else changed
+
+def text_or_empty(column: str = "text") -> Column:
+    return F.coalesce(F.col(column), F.lit(""))

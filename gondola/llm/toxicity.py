@@ -91,6 +91,8 @@ def train(
     N-grams about as frequent in both classes are left at zero.  Returns the log-odds that each bucket adds per
     unit of weight, and those of a text without any.
     """
+    if not len(labels):
+        return np.zeros(BUCKETS, np.float32), 0.0
     row = np.repeat(np.arange(len(labels)), counts)
     use = telling(labels, row, buckets)[buckets]
     row, weight = row[use], SCALE * weights[use, None].astype(np.float32)
