@@ -31,6 +31,12 @@ def archives_by_day(feed: Feed) -> list[str]:
     return [r["archive"] for r in rows]
 
 
+def archives_by_landing(feed: Feed) -> list[str]:
+    """Archive names in the order in which their first retailer ZIP landed."""
+    rows = feed.members.groupBy("archive").agg(F.min("published_at").alias("t")).orderBy("t", "archive").collect()
+    return [r["archive"] for r in rows]
+
+
 def current_archive(feed: Feed) -> str:
     return archives_by_day(feed)[-1]
 
@@ -86,22 +92,24 @@ def _current_chain_prices(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ lookups
 
 
-def product_search(spark: SparkSession, root: str) -> DataFrame:
-    """Products whose description contains the default phrase, first 30 by description (current snapshot)."""
+def product_search(
+    spark: SparkSession, root: str, text: str = DEFAULT_SEARCH_TEXT, limit: int = lookup.DEFAULT_SEARCH_LIMIT
+) -> DataFrame:
+    """Products whose description contains ``text``, the first ``limit`` by description (current snapshot)."""
     _, _, snap = _current(spark, root)
-    return lookup.product_search(snap.prices, DEFAULT_SEARCH_TEXT)
+    return lookup.product_search(snap.prices, text, limit)
 
 
-def product_price_detail(spark: SparkSession, root: str) -> DataFrame:
-    """The most requested product's cheapest valid price per chain and description spelling."""
-    ean = most_requested_ean(RequestLogs.read(spark, root).details)
+def product_price_detail(spark: SparkSession, root: str, ean: str | None = None) -> DataFrame:
+    """One product's cheapest valid price per chain and description spelling; by default the most requested one's."""
+    ean = ean or most_requested_ean(RequestLogs.read(spark, root).details)
     snap = _lookup_snapshot(spark, root, [ean])
     return lookup.product_price_detail(snap.prices, snap.merchants, ean)
 
 
-def basket_comparison(spark: SparkSession, root: str) -> DataFrame:
-    """Chains ranked by the cost of the most requested basket, keeping chains that stock every item."""
-    basket = popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
+def basket_comparison(spark: SparkSession, root: str, eans: list[str] | None = None) -> DataFrame:
+    """Chains ranked by the cost of a basket, keeping chains that stock every item; by default the most requested basket."""
+    basket = eans or popular_basket_eans(RequestLogs.read(spark, root).baskets, DEFAULT_BASKET_SIZE)
     snap = _lookup_snapshot(spark, root, basket)
     return lookup.basket_comparison(snap.prices, snap.merchants, basket)
 
@@ -471,6 +479,15 @@ def zero_result_searches(spark: SparkSession, root: str) -> DataFrame:
     return requests.zero_result_searches(RequestLogs.read(spark, root).searches, snap.prices)
 
 
+def search_suggestions(spark: SparkSession, root: str, limit: int = lookup.DEFAULT_SEARCH_LIMIT) -> DataFrame:
+    """For every search phrase that found nothing, the ``limit`` product descriptions closest in spelling."""
+    from gondola.operators.suggestions import search_suggestions as suggest
+
+    _, _, snap = _current(spark, root)
+    missed = requests.zero_result_searches(RequestLogs.read(spark, root).searches, snap.prices)
+    return suggest(missed, snap.prices, limit)
+
+
 # ------------------------------------------------------------ snapshots and upserts
 
 
@@ -519,16 +536,25 @@ def current_prices_upsert(spark: SparkSession, root: str) -> DataFrame:
     from gondola.plans.upsert import current_prices, upsert_current_prices
 
     feed = Feed.read(spark, root)
-    landing = (
-        feed.members.groupBy("archive").agg(F.min("published_at").alias("t")).orderBy("t", "archive").collect()
-    )
     table = fresh_dir(spark, "current-prices")
-    for row in landing:
-        prices = extract_prices(feed, row["archive"], lineage=("feed_date",))
-        upsert_current_prices(spark, table, prices)
+    for archive in archives_by_landing(feed):
+        upsert_current_prices(spark, table, extract_prices(feed, archive, lineage=("feed_date",)))
     return current_prices(spark, table)
 
 
+def price_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every archive into the price history in landing order; one row per interval of a branch's product price."""
+    from gondola.plans.intervals import merge_prices
+    from gondola.plans.intervals import price_intervals as intervals
+    from gondola.plans.storage import fresh_dir
+
+    feed = Feed.read(spark, root)
+    table = fresh_dir(spark, "price-intervals")
+    for archive in archives_by_landing(feed):
+        merge_prices(spark, table, extract_prices(feed, archive, lineage=("feed_date",)))
+    return intervals(spark, table)
+
+
 def ean_description_components(spark: SparkSession, root: str) -> DataFrame:
     """EANs linked by shared folded descriptions, grouped into connected components."""
     from gondola.operators.components import ean_description_components as components

@@ -27,7 +27,7 @@ from gondola.operators.feed_audit import (
     routed_price_lines,
     snapshot_load_audit,
 )
-from gondola.operators.lookup import product_catalogue
+from gondola.operators.lookup import DEFAULT_SEARCH_LIMIT, product_catalogue, product_search
 from gondola.plans.storage import read_if_present
 from gondola.schema import (
     MERCHANT_KEY_COLUMNS,
@@ -163,65 +163,70 @@ def archive_feed(spark: SparkSession, location: str, validate: bool = False, sta
     decoding pass is checkpointed, so the three tables and everything derived
     from them read the staged lines instead of decoding again.
     """
-    archives = find_archives(spark, location)
-    manifest = archive_manifest(archives).checkpoint()
+    manifest = archive_manifest(find_archives(spark, location)).checkpoint()
     if validate:
-        validate_archive(Feed(manifest, None, None, None))
-    routing = member_routing(manifest)
-    paths = manifest.select("archive", "archive_path").distinct()
-
-    def routed(kind: str) -> DataFrame:
-        return (
-            routing.where(F.col("table_kind") == kind)
-            .select("archive", "inner_zip", "member_path", "table_kind")
-            .join(paths, "archive")
-        )
-
-    # Every price-like member is decoded, stale copies included, so the load
-    # audit can count the lines it skips; extraction keeps the routed ones.
-    price_members = (
-        member_candidates(manifest)
-        .where(F.col("table_kind") == TABLE_PRICES)
-        .select("archive", "inner_zip", "member_path", "table_kind")
-        .join(paths, "archive")
-    )
+        reject(loading_problems(manifest))
+    return manifest_feed(manifest, stage)
+
+
+def manifest_feed(manifest: DataFrame, stage: bool = False) -> Feed:
+    """Feed line tables of the archives that ``manifest`` (of ``archive_manifest``) lists."""
+    members = manifest.where(F.col("problem").isNull() & F.col("inner_zip").isNotNull())
+    routing = member_routing(members)
+    paths = members.select("archive", "archive_path").distinct()
 
-    merchant_headers = (
-        routing.where(F.col("table_kind") == TABLE_MERCHANTS)
-        .select(F.explode(F.split("header", r"\|", -1)).alias("h"))
-        .select(F.lower(F.trim("h")).alias("h"))
-        .distinct()
-        .collect()
+    def located(candidates: DataFrame, kind: str) -> DataFrame:
+        found = candidates.where(F.col("table_kind") == kind).select("archive", "inner_zip", "member_path", "table_kind")
+        return found.join(paths, "archive")
+
+    headers = routing.where(F.col("table_kind") == TABLE_MERCHANTS).join(
+        members.select("archive", "inner_zip", "member_path", "header_columns"), ["archive", "inner_zip", "member_path"]
     )
-    found = sorted({r["h"] for r in merchant_headers if r["h"]} - set(MERCHANT_KEY_COLUMNS))
+    names = headers.select(F.explode("header_columns").alias("name")).distinct().collect()
+    found = sorted({r["name"] for r in names if r["name"]} - set(MERCHANT_KEY_COLUMNS))
     merchant_columns = [*MERCHANT_KEY_COLUMNS, *found]
     columns = list(dict.fromkeys([*RAW_PRICE_COLUMNS, *RAW_BRANCH_COLUMNS, *merchant_columns]))
-    # One decoding pass for all three tables: each retailer ZIP is opened once.
+    # One decoding pass for all three tables: each retailer ZIP is opened once.  Every price-like
+    # member is decoded, stale copies included, so the load audit can count the lines it skips.
     lines = decode_members(
-        price_members.unionByName(routed(TABLE_BRANCHES)).unionByName(routed(TABLE_MERCHANTS)), columns
+        located(member_candidates(members), TABLE_PRICES)
+        .unionByName(located(routing, TABLE_BRANCHES))
+        .unionByName(located(routing, TABLE_MERCHANTS)),
+        columns,
     )
     if stage:
         lines = lines.checkpoint()
     lineage = ["archive", "inner_zip", "member_path", "line_id"]
 
     def table(kind: str, cols) -> DataFrame:
-        return lines.where(F.col("table_kind") == kind).select(*lineage, *cols)
+        return lines.where(F.col("table_kind") == kind).select(*lineage, *[F.col(f"`{c}`") for c in cols])
 
     return Feed(
-        members=manifest,
+        members=members,
         prices=table(TABLE_PRICES, RAW_PRICE_COLUMNS),
         branches=table(TABLE_BRANCHES, RAW_BRANCH_COLUMNS),
         merchants=table(TABLE_MERCHANTS, merchant_columns),
     )
 
 
+def loading_problems(manifest: DataFrame) -> DataFrame:
+    """Why archives must not be loaded: archive, inner_zip, problem; files that cannot be read count too."""
+    damaged = manifest.where(F.col("problem").isNotNull()).select("archive", "inner_zip", "problem")
+    return blocking_problems(archive_validation(manifest)).unionByName(damaged)
+
+
+def reject(problems: DataFrame) -> None:
+    """Raise ``ArchiveRejected`` if there is any problem."""
+    found = problems.limit(20).collect()
+    if found:
+        listed = ", ".join(f"{r['archive']}:{r['inner_zip']}:{r['problem']}" for r in found)
+        raise ArchiveRejected(f"archive rejected, current snapshot kept: {listed}")
+
+
 def validate_archive(feed: Feed, archive: str | None = None) -> None:
     """Raise ``ArchiveRejected`` if ``archive`` (any archive when None) has a problem that blocks loading."""
     members = feed.members if archive is None else feed.members.where(F.col("archive") == F.lit(archive))
-    problems = blocking_problems(archive_validation(members)).limit(20).collect()
-    if problems:
-        listed = ", ".join(f"{r['archive']}:{r['inner_zip']}:{r['problem']}" for r in problems)
-        raise ArchiveRejected(f"archive rejected, current snapshot kept: {listed}")
+    reject(blocking_problems(archive_validation(members)))
 
 
 def load_snapshot(spark: SparkSession, archive_location: str, root: str) -> DataFrame:
@@ -250,6 +255,11 @@ def load_snapshot(spark: SparkSession, archive_location: str, root: str) -> Data
     return publish_snapshot(spark, root, archive, tables, side, stage=False)
 
 
+def search_products(spark: SparkSession, root: str, text: str | None, limit: int = DEFAULT_SEARCH_LIMIT) -> DataFrame:
+    """``product_search`` on the current snapshot; reads its table of distinct products, not the price lines."""
+    return product_search(read_side_table(spark, root, TABLE_PRODUCTS), text, limit)
+
+
 def ean_point_lookup(spark: SparkSession, root: str, ean: str | None) -> DataFrame:
     """Every stored price row of one EAN in the current snapshot (no price filter)."""
     prices = read_snapshot(spark, root).prices

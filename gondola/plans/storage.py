@@ -41,3 +41,10 @@ def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
         if error.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
+
+
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to the shared folder and read it back: later steps know its size and don't repeat its work."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

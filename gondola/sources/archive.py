@@ -12,13 +12,17 @@ The archive is read by Spark tasks, never by the driver:
 
 Tasks open the archive by path, then the retailer ZIP inside it, then the
 member inside that, streaming all the way; nothing is copied to local disk.
-Paths must be readable by every executor (a shared file system mount).
+``gondola.sources.files`` opens them on any storage that all executors reach.
+
+Damaged files don't stop a listing: their entries carry a ``problem`` instead.
 """
 
 from __future__ import annotations
 
+import csv
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -26,7 +30,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gondola.sources.delimited import read_chunks
+from gondola.sources.delimited import SEPARATOR, feed_rows, header_names, read_chunks
+from gondola.sources.files import open_file
 from gondola.sources.routing import TABLE_WORDS
 
 _DAY_IN_NAME = re.compile(r"(\d{8})")
@@ -40,17 +45,11 @@ LISTING_SCHEMA = T.StructType(
         T.StructField("member_path", T.StringType()),
         T.StructField("entry_order", T.IntegerType()),
         T.StructField("header", T.StringType()),
+        T.StructField("header_columns", T.ArrayType(T.StringType())),
+        T.StructField("problem", T.StringType()),
     ]
 )
-
-
-def local_path(uri: str) -> str:
-    """Spark file URI → path a Python task can open."""
-    if uri.startswith("file://"):
-        return uri[len("file://"):]
-    if uri.startswith("file:"):
-        return uri[len("file:"):]
-    return uri
+UNREADABLE = "unreadable"
 
 
 def find_archives(spark: SparkSession, location: str) -> DataFrame:
@@ -77,41 +76,41 @@ def _feed_date(archive: str):
         return None
 
 
-def _first_line(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> str | None:
-    """Header of a member that may be one of the feed's tables, whatever its name ends in."""
+def _header(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> tuple[str | None, list[str] | None, str | None]:
+    """Header text without quotes, header names and problem of a member that may be one of the feed's tables."""
     name = info.filename.rpartition("/")[2].lower()
-    if not any(word in name for word in TABLE_WORDS):
-        return None
-    with zf.open(info) as f:
-        line = f.readline()
-    text = line.decode("utf-8-sig", errors="replace")
-    return text.rstrip("\r\n")
+    if info.is_dir() or not any(word in name for word in TABLE_WORDS):
+        return None, None, None
+    try:
+        with zf.open(info) as f:
+            names = header_names(feed_rows(f))
+    except (csv.Error, UnicodeDecodeError, zipfile.BadZipFile, zlib.error):
+        return None, None, UNREADABLE
+    return SEPARATOR.join(names or []), names, None
 
 
 def _list_outer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         for archive_path, archive in zip(batch["archive_path"], batch["archive"]):
             day = _feed_date(archive)
-            with zipfile.ZipFile(local_path(archive_path)) as outer:
-                rows = [
-                    (archive_path, archive, day, info.filename, None, i, None)
-                    for i, info in enumerate(outer.infolist())
-                ]
+            try:
+                with open_file(archive_path) as file, zipfile.ZipFile(file) as outer:
+                    rows = [(archive_path, archive, day, e.filename, None, i, None, None, None) for i, e in enumerate(outer.infolist())]
+                rows = rows or [(archive_path, archive, day, None, None, None, None, None, None)]
+            except zipfile.BadZipFile:
+                rows = [(archive_path, archive, day, None, None, None, None, None, UNREADABLE)]
             yield pd.DataFrame(rows, columns=LISTING_SCHEMA.fieldNames())
 
 
 def _list_members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        for archive_path, archive, day, inner in zip(
-            batch["archive_path"], batch["archive"], batch["feed_date"], batch["inner_zip"]
-        ):
-            with zipfile.ZipFile(local_path(archive_path)) as outer, outer.open(inner) as raw:
-                with zipfile.ZipFile(raw) as zf:
-                    rows = [
-                        (archive_path, archive, day, inner, info.filename, i,
-                         None if info.is_dir() else _first_line(zf, info))
-                        for i, info in enumerate(zf.infolist())
-                    ]
+        for lead in zip(batch["archive_path"], batch["archive"], batch["feed_date"], batch["inner_zip"]):
+            try:
+                with open_file(lead[0]) as file, zipfile.ZipFile(file) as outer, outer.open(lead[3]) as raw:
+                    with zipfile.ZipFile(raw) as zf:
+                        rows = [(*lead, info.filename, i, *_header(zf, info)) for i, info in enumerate(zf.infolist())]
+            except (zipfile.BadZipFile, zlib.error):
+                rows = [(*lead, None, None, None, None, UNREADABLE)]
             yield pd.DataFrame(rows, columns=LISTING_SCHEMA.fieldNames())
 
 
@@ -150,6 +149,8 @@ def archive_manifest(archives: DataFrame) -> DataFrame:
         "entry_order",
         "header",
         "archive_path",
+        "header_columns",
+        "problem",
     )
 
 
@@ -169,7 +170,7 @@ def _decoder(columns: list[str], chunk_rows: int, with_kind: bool):
                 ["archive_path", "archive", "inner_zip"], sort=False
             ):
                 kinds = group["table_kind"] if with_kind else [None] * len(group)
-                with zipfile.ZipFile(local_path(archive_path)) as outer, outer.open(inner) as raw:
+                with open_file(archive_path) as file, zipfile.ZipFile(file) as outer, outer.open(inner) as raw:
                     with zipfile.ZipFile(raw) as zf:
                         for member, kind in zip(group["member_path"], kinds):
                             with zf.open(member) as f:
