@@ -411,6 +411,16 @@ def daily_basket_trend(spark: SparkSession, root: str) -> DataFrame:
     return history.daily_basket_trend(feed, basket)
 
 
+def price_drop_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """For every product-detail call, the first later day on which the product was cheaper than when asked for."""
+    return history.price_drop_alerts(RequestLogs.read(spark, root).details, cheapest_price_history(spark, root))
+
+
+def daily_price_index(spark: SparkSession, root: str) -> DataFrame:
+    """How the prices of the same products in the same branches moved from day to day, chained into one index."""
+    return history.daily_price_index(Feed.read(spark, root))
+
+
 def merchant_name_changes(spark: SparkSession, root: str) -> DataFrame:
     """Banner renames between consecutive archives."""
     return history.merchant_name_changes(Feed.read(spark, root))
@@ -442,6 +452,21 @@ def basket_item_popularity(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def products_asked_together(spark: SparkSession, root: str) -> DataFrame:
+    """How often two products are in the same basket, and how much more often than by chance."""
+    return requests.products_asked_together(RequestLogs.read(spark, root).baskets)
+
+
+def nearby_basket_comparison(spark: SparkSession, root: str, radius_km: int = 10) -> DataFrame:
+    """What every logged basket costs in the single branches near the shopper."""
+    from gondola.operators import nearby
+
+    logs = RequestLogs.read(spark, root)
+    feed, archive, snap = _current(spark, root)
+    positions = nearby.branch_positions(feed, archive)
+    return nearby.nearby_basket_comparison(logs.baskets, logs.locations, positions, snap.prices, snap.merchants, radius_km)
+
+
 def unknown_requested_eans(spark: SparkSession, root: str) -> DataFrame:
     """Requested EANs that no price line of the current snapshot carries."""
     logs = RequestLogs.read(spark, root)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from gondola.functions.prices import is_valid_price
 from gondola.operators.chains import CHAIN, EAN, PRICE
 from gondola.operators.lookup import TOTAL_DECIMAL, round_total
+from gondola.operators.requests import unique_requests
+from gondola.operators.skew import salted_join
 from gondola.sources.extract import extract_merchants, extract_prices
 from gondola.sources.feed import Feed
 
@@ -137,3 +139,50 @@ def chain_price_index_history(history: DataFrame) -> DataFrame:
         F.avg(F.col("precio_minimo") / F.col("best")).alias("price_index"),
         F.count(F.lit(1)).alias("products"),
     )
+
+
+def price_drop_alerts(details: DataFrame, cheapest: DataFrame) -> DataFrame:
+    """When a product first became cheaper than on the day a user asked for it; one row per request with such a day.
+
+    ``cheapest`` has the lowest price of every EAN and feed day.  The price asked for is that of the latest feed
+    day up to the request's (in UTC).  A product's days form one list, which is searched once for each day
+    on which it was asked for, however many users asked.
+    """
+    day = F.to_date(F.to_utc_timestamp("requested_at", F.current_timezone()))
+    asked = unique_requests(details).where(F.col("ean").isNotNull()).select("request_id", F.col("ean").alias(EAN), day.alias("day"))
+    days = cheapest.groupBy(EAN).agg(F.sort_array(F.collect_list(F.struct("feed_date", "precio_minimo"))).alias("days"))
+    known = F.element_at(F.filter("days", lambda d: d["feed_date"] <= F.col("day")), -1)
+    cheaper = F.get(F.filter("days", lambda d: (d["feed_date"] > F.col("day")) & (d["precio_minimo"] < F.col("asked_price"))), F.lit(0))
+    drops = (
+        asked.select(EAN, "day").distinct().join(days, EAN).where(F.get("days", F.lit(0))["feed_date"] <= F.col("day"))
+        .withColumn("asked_price", known["precio_minimo"])
+        .withColumn("drop", cheaper)
+        .where(F.col("drop").isNotNull())
+        .select(EAN, "day", "asked_price", F.col("drop.feed_date").alias("feed_date"), F.col("drop.precio_minimo").alias("new_price"))
+    )
+    return salted_join(asked, drops, [EAN, "day"], ["request_id"]).select("request_id", EAN, "asked_price", "feed_date", "new_price")
+
+
+def daily_price_index(feed: Feed) -> DataFrame:
+    """How prices moved from one archive to the next, chained into an index that starts at 100.
+
+    The change is the geometric mean over all branches' products that have a price on both days.  Logarithms are
+    summed as decimals, which gives the same sum in any order.
+    """
+    prices = keyed_prices(extract_prices(feed, lineage=("feed_date",))).groupBy(*BRANCH_PRODUCT_KEY, "feed_date").agg(F.min(PRICE).alias("p"))
+    # One row per archive day; a window over a product's days holds no more of them.
+    calendar = feed.members.select("feed_date").distinct()
+    before = calendar.withColumn("previous", F.lag("feed_date").over(Window.orderBy("feed_date")))
+    own_days = Window.partitionBy(*BRANCH_PRODUCT_KEY).orderBy("feed_date")
+    moved = (
+        prices.withColumns({"old_day": F.lag("feed_date").over(own_days), "old": F.lag("p").over(own_days)})
+        .join(before, "feed_date")
+        .where(F.col("old_day") == F.col("previous"))
+        .groupBy("feed_date")
+        .agg(F.count(F.lit(1)).alias("matched_prices"), F.sum(F.log(F.col("p") / F.col("old")).cast("decimal(28,16)")).alias("logs"))
+    )
+    mean = F.col("logs").cast("double") / F.col("matched_prices")
+    so_far = F.sum(F.coalesce(mean, F.lit(0.0))).over(Window.orderBy("feed_date"))
+    return calendar.join(moved, "feed_date", "left").select(
+        "feed_date", F.coalesce("matched_prices", F.lit(0)).alias("matched_prices"), F.expm1(mean).alias("change"), (100 * F.exp(so_far)).alias("price_index")
+    )

@@ -103,6 +103,39 @@ def basket_item_popularity(baskets: DataFrame, chain_prices: DataFrame) -> DataF
     )
 
 
+# Baskets are paired in parts of so many items, so that a very long one is spread over tasks.
+BASKET_PART = 64
+
+
+def products_asked_together(baskets: DataFrame) -> DataFrame:
+    """How often two products are in the same basket; one row for each of the two directions of a pair.
+
+    ``confidence`` is the share of the baskets with ``productos_ean`` that also hold ``other_ean``; ``lift`` compares it
+    with the share of all baskets that do.  Pairs are counted before they are shuffled, so a
+    popular item sends each task's counts only.
+    """
+    asked = unique_requests(baskets).select("request_id", F.array_sort(F.array_distinct(F.array_compact("eans"))).alias("eans"))
+    part = lambda start: F.slice("eans", start, F.lit(BASKET_PART))
+    starts = lambda first: F.explode(F.sequence(first, F.size("eans"), F.lit(BASKET_PART)))
+    parts = (
+        asked.where(F.size("eans") > 1)
+        .withColumn("i", starts(F.lit(1)))
+        .withColumn("j", starts(F.col("i")))
+        .select("request_id", "i", "j", part(F.col("i")).alias("these"), part(F.col("j")).alias("those"))
+        .repartition("request_id", "i", "j")
+    )
+    pairs = parts.select(F.explode("these").alias("a"), "those").select("a", F.explode("those").alias("b")).where("a < b")
+    together = pairs.groupBy("a", "b").agg(F.count(F.lit(1)).alias("requests"))
+    held = basket_items(baskets).groupBy("ean").agg(F.count(F.lit(1)).alias("held"))
+    side = lambda name: held.select(F.col("ean").alias(name), F.col("held").alias(f"with_{name}"))
+    total = asked.agg(F.count(F.lit(1))).scalar()
+    counted = together.join(side("a"), "a").join(side("b"), "b").withColumn("lift", F.col("requests") * total / (F.col("with_a") * F.col("with_b")))
+    direction = lambda a, b: counted.select(
+        F.col(a).alias(EAN), F.col(b).alias("other_ean"), "requests", (F.col("requests") / F.col(f"with_{a}")).alias("confidence"), "lift"
+    )
+    return direction("a", "b").union(direction("b", "a"))
+
+
 def unknown_requested_eans(baskets: DataFrame, details: DataFrame, prices: DataFrame) -> DataFrame:
     asked_b = basket_items(baskets).groupBy("ean").agg(F.count_distinct("request_id").alias("n"))
     asked_d = (

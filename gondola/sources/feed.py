@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 FEED_TABLES = ("feed_members", "feed_prices", "feed_branches", "feed_merchants")
-REQUEST_TABLES = ("search_requests", "basket_requests", "detail_requests")
+REQUEST_TABLES = ("search_requests", "basket_requests", "detail_requests", "user_locations")
 
 
 def table_path(root: str, name: str) -> str:
@@ -72,13 +72,14 @@ class Feed(_Tables):
 
 
 class RequestLogs(_Tables):
-    """Logged calls of the three lookups (read lazily by ``RequestLogs.read``)."""
+    """Logged calls of the three lookups, and where shoppers were (read lazily by ``RequestLogs.read``)."""
 
-    _names = ("searches", "baskets", "details")
+    _names = ("searches", "baskets", "details", "locations")
 
     searches = property(lambda self: self._get("searches"))
     baskets = property(lambda self: self._get("baskets"))
     details = property(lambda self: self._get("details"))
+    locations = property(lambda self: self._get("locations"))
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> "RequestLogs":
@@ -86,6 +87,7 @@ class RequestLogs(_Tables):
             searches=lambda: read_table(spark, root, "search_requests"),
             baskets=lambda: read_table(spark, root, "basket_requests"),
             details=lambda: read_table(spark, root, "detail_requests"),
+            locations=lambda: read_table(spark, root, "user_locations"),
         )
 
 
