@@ -160,7 +160,7 @@ def _work_order():
     return Window.orderBy("archive", "entry_order", "inner_zip")
 
 
-def _decoder(columns: list[str], chunk_rows: int, with_kind: bool):
+def _decoder(columns: list[str], with_kind: bool):
     lead = ["archive", "inner_zip", "member_path", "line_id"] + (["table_kind"] if with_kind else [])
     out_cols = [*lead, *columns]
 
@@ -175,7 +175,7 @@ def _decoder(columns: list[str], chunk_rows: int, with_kind: bool):
                         for member, kind in zip(group["member_path"], kinds):
                             with zf.open(member) as f:
                                 src = f"{archive}/{inner}/{member}"
-                                for chunk in read_chunks(f, columns, chunk_rows, src):
+                                for chunk in read_chunks(f, columns, source=src):
                                     chunk.insert(0, "archive", archive)
                                     chunk.insert(1, "inner_zip", inner)
                                     chunk.insert(2, "member_path", member)
@@ -187,9 +187,7 @@ def _decoder(columns: list[str], chunk_rows: int, with_kind: bool):
     return decode
 
 
-def decode_members(
-    routed: DataFrame, columns: list[str], chunk_rows: int = 65_536
-) -> DataFrame:
+def decode_members(routed: DataFrame, columns: list[str]) -> DataFrame:
     """Lines of the given members, one task per retailer ZIP.
 
     ``routed`` has archive_path, archive, inner_zip, member_path (one row per
@@ -219,7 +217,7 @@ def decode_members(
             *[T.StructField(c, T.StringType()) for c in columns],
         ]
     )
-    return work.mapInPandas(_decoder(list(columns), chunk_rows, with_kind), schema)
+    return work.mapInPandas(_decoder(list(columns), with_kind), schema)
 
 
 def _zip_order():
