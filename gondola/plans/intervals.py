@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.operators.history import BRANCH_PRODUCT_KEY, keyed_prices
-from gondola.plans.upsert import BUCKETS, PRICE, merge_by_key
+from gondola.plans.upsert import PRICE, merge_by_key
 from gondola.plans.versions import read_latest
 
 
@@ -41,10 +41,10 @@ def _intervals(observations: Column) -> Column:
     return once(once(F.array_sort(observations), first_of_day), runs)
 
 
-def merge_prices(spark: SparkSession, table_root: str, prices: DataFrame, buckets: int = BUCKETS) -> str:
+def merge_prices(spark: SparkSession, table_root: str, prices: DataFrame, buckets: int | None = None) -> str:
     """Merge cleaned price lines (with feed_date) of one or more archives into the history; returns the new version.
 
-    ``buckets`` counts when the table is new.
+    ``buckets`` counts when the table is new; by default it follows from the number of keys.
     """
     daily = keyed_prices(prices).groupBy(*BRANCH_PRODUCT_KEY, "feed_date").agg(F.min(PRICE).alias("price"))
     # A list holds one element for each feed day merged at once.

@@ -22,7 +22,8 @@ from gondola.plans.versions import latest_version, read_latest, stored_buckets,
 
 PRICE = "productos_precio_lista"
 COLUMNS = (*BRANCH_PRODUCT_KEY, PRICE, "feed_date")
-BUCKETS = 32  # of a new table; choose so many that a bucket fits a task's memory
+# A new table gets a bucket for each so many keys of its first merge, and some to start with.
+KEYS_PER_BUCKET, LEAST_BUCKETS = 2_000_000, 8
 
 
 def newest_per_key(rows: DataFrame) -> DataFrame:
@@ -37,10 +38,10 @@ def newest_per_key(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_current_prices(spark: SparkSession, table_root: str, prices: DataFrame, buckets: int = BUCKETS) -> str:
+def upsert_current_prices(spark: SparkSession, table_root: str, prices: DataFrame, buckets: int | None = None) -> str:
     """Merge cleaned price lines (with feed_date) into the current-prices table; returns the new version.
 
-    ``buckets`` counts when the table is new.
+    ``buckets`` counts when the table is new; by default it follows from the number of keys.
     """
     incoming = newest_per_key(keyed_prices(prices))
     return merge_by_key(spark, table_root, incoming, (PRICE, "feed_date"), _newer_price, buckets)
@@ -53,7 +54,7 @@ def _newer_price(old: Column, new: Column) -> Column:
 
 
 def merge_by_key(
-    spark: SparkSession, root: str, incoming: DataFrame, values: tuple[str, ...], merged: Callable[[Column, Column], Column], buckets: int
+    spark: SparkSession, root: str, incoming: DataFrame, values: tuple[str, ...], merged: Callable[[Column, Column], Column], buckets: int | None
 ) -> str:
     """Write a new version of the table at ``root`` with ``incoming`` (one row for each branch and product) merged in.
 
@@ -69,6 +70,8 @@ def merge_by_key(
         both = stored.join(new.hint("merge"), keys, "full_outer").withColumn("merged", merged(*sides))
         keep = F.when(F.col(f"new_{values[0]}").isNull(), F.struct(*values)).otherwise(F.col("merged"))
         incoming = both.select(*keys, keep.alias("kept")).select(*keys, "kept.*")
+    elif buckets is None:
+        buckets = incoming.count() // KEYS_PER_BUCKET + LEAST_BUCKETS
     return write_version(incoming, root, 0 if latest is None else latest[0] + 1, bucket_keys=keys, buckets=buckets)
 
 
