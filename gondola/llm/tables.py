@@ -5,24 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gondola.plans.storage import fresh_dir
+from gondola.plans.storage import staged
+
+__all__ = ["packed", "read_table", "staged", "text_or_empty", "unpacked"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
-def staged(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to the shared folder and read it back.
-
-    Cuts the plan, gives later joins the real size of the table, and survives
-    the loss of executors.
-    """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def packed(docs: DataFrame, *extra: Column) -> DataFrame:
     """``doc_id`` as ``_id``, the whole row as ``_row``, and ``extra``, so that no column of ``docs`` can clash with others."""
     return docs.select(F.col("doc_id").alias("_id"), F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_row"), *extra)
