@@ -19,6 +19,7 @@ from gondola.functions.text import like_contains_pattern_col, strip_text_col
 from gondola.operators.chains import CHAIN, EAN, PRICE, counting_lines
 from gondola.operators.lookup import DEFAULT_SEARCH_LIMIT, TOTAL_DECIMAL, round_total
 from gondola.operators.skew import salted_join
+from gondola.plans.storage import staged
 
 MICROS_PER_HOUR = 3_600_000_000
 
@@ -331,15 +332,29 @@ def search_matches(patterns: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
+def ranked_matches(matches: DataFrame) -> DataFrame:
+    """``matches`` with their place among all of their term, ordered by description and EAN.
+
+    The matches of a popular term lie in several partitions, each with a range of them.  A place is that within the
+    partition plus the number of matches in the partitions before it, so no task ranks a whole term.
+    """
+    order = ["term", "productos_descripcion", EAN]
+    dealt = staged(matches, "search-matches").repartitionByRange(*order).sortWithinPartitions(*order)
+    placed = staged(dealt.withColumns({"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}), "placed-matches")
+    parts = placed.groupBy("term", "part").agg(F.count(F.lit(1)).alias("held"), F.min("place").alias("first"))
+    earlier = Window.partitionBy("term").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("before", F.coalesce(F.sum("held").over(earlier), F.lit(0)))
+    rank = (F.col("before") + F.col("place") - F.col("first") + 1).cast("int")
+    return placed.join(parts, ["term", "part"]).select("term", EAN, "productos_descripcion", rank.alias("result_rank"))
+
+
 def batch_product_search(searches: DataFrame, prices: DataFrame) -> DataFrame:
     """Every logged search answered: ranked (EAN, description) rows per request, up to its limit."""
     patterns = search_patterns(searches).where(F.col("limite") > 0)
     matches = search_matches(patterns, prices)
     # Rank once per distinct term, up to the largest limit asked with it; requests sharing a term share the ranking.
-    w = Window.partitionBy("term").orderBy("productos_descripcion", EAN)
     most = patterns.groupBy("term").agg(F.max("limite").alias("most"))
-    ranked = matches.withColumn("result_rank", F.row_number().over(w).cast("int"))
-    wanted = ranked.join(most, "term").where(F.col("result_rank") <= F.col("most")).drop("most")
+    wanted = ranked_matches(matches).join(most, "term").where(F.col("result_rank") <= F.col("most")).drop("most")
     return (
         patterns.join(wanted, "term")
         .where(F.col("result_rank") <= F.col("limite"))

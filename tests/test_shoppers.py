@@ -123,3 +123,11 @@ def test_distances_at_the_poles_and_the_date_line(spark):
     near = {(i, b): kilometres(s, p) for i, *s in shoppers[:4] for b, *p in reversed(branches) if kilometres(s, p) <= 10}
     assert found.keys() == near.keys() == {(1, "n"), (2, "e"), (3, "s"), (4, "z")}
     assert found == {k: pytest.approx(v, abs=1e-6) for k, v in near.items()}
+
+
+def test_ranks_of_a_term_in_several_partitions(spark):
+    """Made-up matches: one term has nearly all of them, with ties in the description."""
+    rows = [("often", str(i), f"d{i // 3:04}") for i in range(3000)] + [("once", "1", "x")]
+    found = requests.ranked_matches(spark.createDataFrame(rows, "term string, productos_ean string, productos_descripcion string")).collect()
+    expected = {r: i for i, r in enumerate(sorted(rows[:-1], key=lambda r: (r[2], r[1])), 1)} | {rows[-1]: 1}
+    assert {tuple(r)[:3]: r[3] for r in found} == expected
