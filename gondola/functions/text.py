@@ -48,6 +48,24 @@ def split_header(header: Column) -> Column:
     return F.transform(F.split(header, r"\|", -1), lambda x: F.lower(strip_text_col(x)))
 
 
+# A name in a header: one that begins with a quote may hold separators and line ends up to the closing quote.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_NAME = rf'(?:{_QUOTED}[^|\r\n]*+|(?!")[^|\r\n]*+)'
+_FIRST_LINE = rf"^\uFEFF?+(?:[ \t]*+(?:\r\n|\r|\n))*+(?![ \t]*+\z)({_NAME}(?:\|{_NAME})*+)(?=[\r\n]|\z)"
+
+
+def first_line_names(text: Column) -> Column:
+    """Names in the first line of a file's text that is not blank; NULL without one or where its quote stays open."""
+    line = F.regexp_extract(text, _FIRST_LINE, 1)
+    names = F.regexp_extract_all(F.concat(F.lit("|"), line), F.lit(rf"\|({_NAME})"), F.lit(1))
+    quoted = lambda name: F.regexp_extract(name, f"^{_QUOTED}", 0)
+    plain = lambda name: F.concat(
+        F.replace(F.regexp_extract(quoted(name), '(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"')),
+        F.substring(name, F.char_length(quoted(name)) + 1, F.char_length(name)),
+    )
+    return F.when(line != "", F.transform(names, lambda name: normalise_header_name(plain(name))))
+
+
 def normalise_header_text(name: str) -> str:
     return name.strip().lower()
 

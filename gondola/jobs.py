@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gondola.operators import chains, feed_audit, history, lookup, requests
 from gondola.operators.chains import CHAIN, EAN
 from gondola.sources.extract import extract_branches, extract_merchants, extract_prices, snapshot_from_feed
-from gondola.sources.feed import Feed, RequestLogs
+from gondola.sources.feed import Feed, RequestLogs, read_table
 from gondola.sources.routing import inner_zip_worklist as worklist_of
 from gondola.sources.routing import member_routing as routing_of
 
@@ -345,6 +345,13 @@ def approx_distinct_eans_per_archive(spark: SparkSession, root: str) -> DataFram
     return feed_audit.approx_distinct_eans_per_archive(Feed.read(spark, root))
 
 
+def archive_member_headers(spark: SparkSession, root: str) -> DataFrame:
+    """Column names of every member that the load would read, from the first text of each file."""
+    from gondola.sources.routing import archive_member_headers as headers
+
+    return headers(read_table(spark, root, "member_heads"))
+
+
 def price_extract(spark: SparkSession, root: str) -> DataFrame:
     """The cleaned, typed price table of the current archive with its retailer ZIP."""
     feed = Feed.read(spark, root)
@@ -486,6 +493,23 @@ def basket_savings(spark: SparkSession, root: str) -> DataFrame:
     return requests.basket_savings(batch_basket_comparison(spark, root))
 
 
+def two_stop_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """For every logged basket, the one or two chains that together sell all of it most cheaply."""
+    from gondola.operators.two_stops import two_stop_baskets as two_stops
+
+    _, _, snap = _current(spark, root)
+    return two_stops(RequestLogs.read(spark, root).baskets, chains.chain_min_price(snap.prices, snap.merchants))
+
+
+def chain_substitutes(spark: SparkSession, root: str, min_similarity: float = 0.5) -> DataFrame:
+    """For every product in a logged basket, the closest substitute in each chain that lacks it."""
+    from gondola.operators.substitutes import chain_substitutes as substitutes
+
+    _, _, snap = _current(spark, root)
+    offers = chains.chain_min_price(snap.prices, snap.merchants)
+    return substitutes(RequestLogs.read(spark, root).baskets, snap.prices, offers, min_similarity)
+
+
 def batch_product_detail(spark: SparkSession, root: str) -> DataFrame:
     """Every logged product-detail call answered against the current snapshot."""
     _, _, snap = _current(spark, root)
@@ -513,6 +537,14 @@ def search_suggestions(spark: SparkSession, root: str, limit: int = lookup.DEFAU
     return suggest(missed, snap.prices, limit)
 
 
+def best_value_search(spark: SparkSession, root: str, limit: int = lookup.DEFAULT_SEARCH_LIMIT) -> DataFrame:
+    """For every phrase that users search for, matching products ranked by price per kilo, litre or piece."""
+    from gondola.operators.value import best_value_search as best_value
+
+    _, _, snap = _current(spark, root)
+    return best_value(RequestLogs.read(spark, root).searches, snap.prices, snap.merchants, limit)
+
+
 # ------------------------------------------------------------ snapshots and upserts
 
 
@@ -540,6 +572,13 @@ def product_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return read_side_table(spark, out, TABLE_PRODUCTS)
 
 
+def product_master(spark: SparkSession, root: str) -> DataFrame:
+    """One record per product over all retailers and days, with the name and brand that most retailers use."""
+    from gondola.operators.products import product_master as master
+
+    return master(extract_prices(Feed.read(spark, root), lineage=("inner_zip", "feed_date", "productos_marca")))
+
+
 def ean_point_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Publish the current snapshot clustered by EAN, then fetch every stored row of the most requested EAN."""
     from gondola.plans.snapshot import ean_point_lookup as lookup_ean

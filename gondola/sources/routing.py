@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gondola.functions.text import split_header
+from gondola.functions.text import first_line_names, split_header
 from gondola.schema import TABLE_BRANCHES, TABLE_MERCHANTS, TABLE_PRICES
 
 # Words in a member's file name that mark it as prices, branches or merchants.
@@ -107,13 +107,14 @@ def routing_kinds(path: Column) -> Column:
     )
 
 
+def is_read_member() -> Column:
+    """Whether a listing row is a file within a retailer ZIP."""
+    return F.col("member_path").isNotNull() & is_inner_zip(F.col("inner_zip")) & ~F.col("member_path").endswith("/")
+
+
 def member_candidates(members: DataFrame, archive: str | None = None) -> DataFrame:
     """Every member whose name makes it a candidate for a table (first match or not)."""
-    m = members.where(
-        F.col("member_path").isNotNull()
-        & is_inner_zip(F.col("inner_zip"))
-        & ~F.col("member_path").endswith("/")
-    )
+    m = members.where(is_read_member())
     if archive is not None:
         m = m.where(F.col("archive") == F.lit(archive))
     return m.select(
@@ -179,3 +180,17 @@ def unrouted_lines(lines: DataFrame, members: DataFrame, kind: str, archive: str
 def header_columns(members: DataFrame) -> DataFrame:
     """Adds header_columns: the header split on '|', trimmed and lower-cased."""
     return members.withColumn("header_columns", split_header(F.col("header")))
+
+
+def archive_member_headers(heads: DataFrame) -> DataFrame:
+    """The column names of every member that the load would read, from the file's own first text.
+
+    ``heads`` has a row per member: head_id, archive, inner_zip, member_path, entry_order, head.  Files without a header, or
+    with one whose quote is still open where ``head`` ends, get NULL.
+    """
+    candidates = heads.where(is_read_member()).withColumn("table_kind", F.explode(routing_kinds(F.col("member_path"))))
+    first = F.min_by(F.struct("member_path", "head"), F.struct("entry_order", "head_id")).alias("m")
+    routed = candidates.groupBy("archive", "inner_zip", "table_kind").agg(first)
+    return routed.select(
+        "archive", "inner_zip", "table_kind", F.col("m.member_path").alias("member_path"), first_line_names(F.col("m.head")).alias("header_columns")
+    )
