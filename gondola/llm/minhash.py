@@ -8,9 +8,10 @@ densification).  Documents with equal bands of the signature share a bucket.
 Buckets never emit all pairs.  Documents with identical sets are merged first;
 then every member of a bucket is compared with the bucket's least document only,
 its center, which makes a star.  Where the members around a center still lie in separate
-components, those outside the largest one are compared with all others in blocks of
-bounded size, and a block returns only the links that join components.  So no link that
-the signatures found is lost.  Every link is confirmed on the whole sets.
+components, they are grouped anew by their rarest shingles, of which any two near duplicates share
+one; pages that have only a template in common don't meet.  Members of such a group outside its largest component
+are compared with all others in blocks of bounded size, and a block returns only the links that join
+components.  So no link that the signatures found is lost.  Every link is confirmed on the whole sets.
 
 Documents without words link with nothing.  Null texts count as empty ones.
 Rows that repeat a ``doc_id`` share its component; rows without one are kept and
@@ -163,14 +164,46 @@ def _linker(percent: int):
     return link
 
 
-def _outside_links(stars: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Links between components around the same center, from comparing the members outside the largest one with all."""
+def _rare_groups(stars: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Members of stars that hold several components, grouped by shared rare shingles: center (the shingle), id, component.
+
+    Two sets whose intersection is ``percent`` of their union share one of the first ``100 - percent`` percent, plus one, of
+    each, in any common order.  Rare shingles come first here, so the groups are small.
+    """
     members = staged(
         stars.select(F.col("a").alias("center"), F.col("b").alias("id"))
         .join(components.withColumnRenamed("node", "id"), "id", "left")
         .select("center", "id", F.coalesce("component", "id").alias("component")),
         "star-members",
     )
+    split = members.groupBy("center").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    apart = members.join(split, "center", "left_semi").select("id", "component").distinct()
+    size = F.size("shingles")
+    first = size - F.ceil(size * percent / 100).cast("int") + 1
+    held = staged(
+        apart.join(sets, "id").select("id", "component", size.alias("size"), first.alias("first"), F.explode("shingles").alias("shingle")),
+        "apart-shingles",
+    )
+    common = held.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("holders"), (F.min("component") < F.max("component")).alias("joins")
+    ).where("holders > 1")
+    # Shingles of one member only come before all others; a list is no longer than its document's set.
+    ranked = held.join(common, "shingle").groupBy("id", "component", "size", "first").agg(
+        F.sort_array(F.collect_list(F.struct("holders", "shingle", "joins"))).alias("common")
+    )
+    rare = F.slice("common", F.lit(1), F.greatest(F.col("first") - F.col("size") + F.size("common"), F.lit(0)))
+    groups = staged(
+        ranked.select("id", "component", F.explode(rare).alias("s")).where("s.joins").select(F.col("s.shingle").alias("center"), "id", "component"),
+        "rare-groups",
+    )
+    # Copies of a passage give many groups with the same members; one of them is enough.
+    same = [F.count(F.lit(1)).alias("n"), *[F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"x{k}") for k in (1, 2)]]
+    once = groups.groupBy("center").agg(*same).groupBy("n", "x1", "x2").agg(F.min("center").alias("center")).where("n > 1")
+    return staged(groups.join(once.select("center"), "center", "left_semi"), "distinct-groups")
+
+
+def _outside_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between the components of each group, from comparing its members outside the largest one with all."""
     split = (
         members.groupBy("center", "component")
         .agg(F.count(F.lit(1)).alias("size"))
@@ -184,7 +217,7 @@ def _outside_links(stars: DataFrame, components: DataFrame, sets: DataFrame, per
             F.ceil(F.col("total") / BLOCK).cast("int").alias("columns"),
         )
     )
-    full = members.join(staged(split, "split-stars"), "center").join(sets, "id")
+    full = members.join(staged(split, "split-groups"), "center").join(sets, "id")
     block = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
     side = lambda outside, row, column: full.where(~F.lit(outside) | (F.col("component") != F.col("largest"))).select(
@@ -214,7 +247,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     )
     stars = staged(members.where("id != center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct(), "stars")
     links = staged(_confirmed(stars, sets, percent), "star-links")
-    links = links.union(staged(_outside_links(stars, connected_components(links), sets, percent), "outside-links"))
+    groups = _rare_groups(stars, connected_components(links), sets, percent)
+    links = links.union(staged(_outside_links(groups, sets, percent), "outside-links"))
     components = connected_components(links).withColumnRenamed("node", "first_id")
     component = F.coalesce("component", "first_id", "doc_id")
     return signed.select("doc_id", "n_shingles", "first_id").join(components, "first_id", "left").select(

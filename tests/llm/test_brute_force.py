@@ -16,8 +16,8 @@ import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from gondola.llm import alignment, bpe, fingerprints, jobs, line_dedup, packing, passages, pretokens, simhash
-from gondola.llm.tables import read_table
+from gondola.llm import alignment, bpe, fingerprints, jobs, line_dedup, minhash, packing, passages, pretokens, simhash
+from gondola.llm.tables import read_table, staged
 
 UPPER_TO_LOWER = {c: c + 32 for c in range(65, 91)}
 
@@ -109,6 +109,22 @@ def test_near_duplicates(spark, folder, texts):
         assert tuple(out[i]) == (i, len(s), component[i], component[i] == i)
 
 
+def test_pages_with_a_common_template_are_not_compared(spark):
+    """Made-up pages, half template and half their own; the last two of them also have near copies."""
+    template = [f"t{i}" for i in range(60)]
+    own = lambda page: [f"p{page}w{i}" for i in range(60)]
+    pages = [template + own(i) for i in range(2000)]
+    pages += [[*p[:-3], "x", "y", "z"] for p in pages[-2:]]
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    assert {i: r["component_id"] for i, r in by_id(minhash.near_duplicates(docs)).items() if not r["kept"]} == {2000: 1998, 2001: 1999}
+
+    sets = staged(docs.mapInArrow(minhash._shingler(5), "id long, shingles array<long>"), "template-sets")
+    star = docs.where("doc_id > 0").select(F.lit(0).cast("long").alias("a"), F.col("doc_id").alias("b"))
+    alone = spark.createDataFrame([], "node long, component long")
+    groups = minhash._rare_groups(star, alone, sets, 75).groupBy("center").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    assert {tuple(r["ids"]) for r in groups.collect()} == {(1998, 2000), (1999, 2001)}
+
+
 def test_fingerprints_depend_on_their_text_alone(spark, folder, texts):
     out = by_id(jobs.fingerprint_documents(spark, folder))
     ids = sorted(texts)
