@@ -8,10 +8,11 @@ densification).  Documents with equal bands of the signature share a bucket.
 Buckets never emit all pairs.  Documents with identical sets are merged first;
 then every member of a bucket is compared with the bucket's least document only,
 its center, which makes a star.  Where the members around a center still lie in separate
-components, they are grouped anew by their rarest shingles, of which any two near duplicates share
-one; pages that have only a template in common don't meet.  Members of such a group outside its largest component
-are compared with all others in blocks of bounded size, and a block returns only the links that join
-components.  So no link that the signatures found is lost.  Every link is confirmed on the whole sets.
+components, those outside the largest one are compared with all others in blocks of
+bounded size, and a block returns only the links that join components.  Where more than one block's
+worth lies outside, members are first grouped anew by their rarest shingles, of which any two near
+duplicates share one; so pages that have only a template in common don't meet.  No link that
+the signatures found is lost.  Every link is confirmed on the whole sets.
 
 Documents without words link with nothing.  Null texts count as empty ones.
 Rows that repeat a ``doc_id`` share its component; rows without one are kept and
@@ -164,20 +165,29 @@ def _linker(percent: int):
     return link
 
 
-def _rare_groups(stars: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Members of stars that hold several components, grouped by shared rare shingles: center (the shingle), id, component.
+def _divided(members: DataFrame) -> DataFrame:
+    """Groups that hold several components: the largest one, and the blocks that those outside it and all members fill."""
+    return (
+        members.groupBy("center", "component")
+        .agg(F.count(F.lit(1)).alias("size"))
+        .groupBy("center")
+        .agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("total"), F.count(F.lit(1)).alias("parts"))
+        .where("parts > 1")
+        .select(
+            "center",
+            F.col("top.component").alias("largest"),
+            F.ceil((F.col("total") - F.col("top.size")) / BLOCK).cast("int").alias("rows"),
+            F.ceil(F.col("total") / BLOCK).cast("int").alias("columns"),
+        )
+    )
+
+
+def _rare_groups(apart: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Documents (id, component) grouped by shared rare shingles: center (the shingle), id, component.
 
     Two sets whose intersection is ``percent`` of their union share one of the first ``100 - percent`` percent, plus one, of
     each, in any common order.  Rare shingles come first here, so the groups are small.
     """
-    members = staged(
-        stars.select(F.col("a").alias("center"), F.col("b").alias("id"))
-        .join(components.withColumnRenamed("node", "id"), "id", "left")
-        .select("center", "id", F.coalesce("component", "id").alias("component")),
-        "star-members",
-    )
-    split = members.groupBy("center").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    apart = members.join(split, "center", "left_semi").select("id", "component").distinct()
     size = F.size("shingles")
     first = size - F.ceil(size * percent / 100).cast("int") + 1
     held = staged(
@@ -202,22 +212,22 @@ def _rare_groups(stars: DataFrame, components: DataFrame, sets: DataFrame, perce
     return staged(groups.join(once.select("center"), "center", "left_semi"), "distinct-groups")
 
 
+def _groups(stars: DataFrame, components: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Documents to compare, as center, id, component: the stars, and rare groups for those with many members apart."""
+    members = staged(
+        stars.select(F.col("a").alias("center"), F.col("b").alias("id"))
+        .join(components.withColumnRenamed("node", "id"), "id", "left")
+        .select("center", "id", F.coalesce("component", "id").alias("component")),
+        "star-members",
+    )
+    divided = staged(_divided(members), "split-stars")
+    of = lambda which: members.join(divided.where(which), "center", "left_semi")
+    return of("rows = 1").union(_rare_groups(of("rows > 1").select("id", "component").distinct(), sets, percent))
+
+
 def _outside_links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links between the components of each group, from comparing its members outside the largest one with all."""
-    split = (
-        members.groupBy("center", "component")
-        .agg(F.count(F.lit(1)).alias("size"))
-        .groupBy("center")
-        .agg(F.max(F.struct("size", "component")).alias("top"), F.sum("size").alias("total"), F.count(F.lit(1)).alias("parts"))
-        .where("parts > 1")
-        .select(
-            "center",
-            F.col("top.component").alias("largest"),
-            F.ceil((F.col("total") - F.col("top.size")) / BLOCK).cast("int").alias("rows"),
-            F.ceil(F.col("total") / BLOCK).cast("int").alias("columns"),
-        )
-    )
-    full = members.join(staged(split, "split-groups"), "center").join(sets, "id")
+    full = members.join(staged(_divided(members), "split-groups"), "center").join(sets, "id")
     block = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
     every = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
     side = lambda outside, row, column: full.where(~F.lit(outside) | (F.col("component") != F.col("largest"))).select(
@@ -247,7 +257,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     )
     stars = staged(members.where("id != center").select(F.col("center").alias("a"), F.col("id").alias("b")).distinct(), "stars")
     links = staged(_confirmed(stars, sets, percent), "star-links")
-    groups = _rare_groups(stars, connected_components(links), sets, percent)
+    groups = _groups(stars, connected_components(links), sets, percent)
     links = links.union(staged(_outside_links(groups, sets, percent), "outside-links"))
     components = connected_components(links).withColumnRenamed("node", "first_id")
     component = F.coalesce("component", "first_id", "doc_id")

@@ -119,9 +119,8 @@ def test_pages_with_a_common_template_are_not_compared(spark):
     assert {i: r["component_id"] for i, r in by_id(minhash.near_duplicates(docs)).items() if not r["kept"]} == {2000: 1998, 2001: 1999}
 
     sets = staged(docs.mapInArrow(minhash._shingler(5), "id long, shingles array<long>"), "template-sets")
-    star = docs.where("doc_id > 0").select(F.lit(0).cast("long").alias("a"), F.col("doc_id").alias("b"))
-    alone = spark.createDataFrame([], "node long, component long")
-    groups = minhash._rare_groups(star, alone, sets, 75).groupBy("center").agg(F.sort_array(F.collect_list("id")).alias("ids"))
+    apart = docs.selectExpr("doc_id id", "doc_id component")
+    groups = minhash._rare_groups(apart, sets, 75).groupBy("center").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     assert {tuple(r["ids"]) for r in groups.collect()} == {(1998, 2000), (1999, 2001)}
 
 
