@@ -15,6 +15,7 @@ from gondola.functions.text import fold_text
 from gondola.operators import chains
 from gondola.operators.products import product_master
 from gondola.operators.two_stops import two_stop_baskets
+from gondola.operators.substitutes import similar_descriptions
 from gondola.operators.value import best_value_search
 from gondola.schema import PRICES_SCHEMA
 from gondola.sources.extract import extract_prices
@@ -181,6 +182,16 @@ def test_chain_substitutes(spark, folder, offers, least):
     assert {(r[0], r[1]): tuple(r)[2:] for r in rows} == expected and len(rows) == len(expected) > 0
 
 
+def test_similar_descriptions_of_several_blocks(spark):
+    """Made-up descriptions, compared in blocks smaller than either side."""
+    texts = [f"{kind} {brand} {size}" for kind in ("te", "café molido", "yerba") for brand in ("ñu", "lagunar", "mielar") for size in ("1 kg", "500 g")]
+    frame = spark.createDataFrame([(t,) for t in texts], "description string")
+    rows = similar_descriptions(frame.where("description like '%1 kg'"), frame, 0.4, block_texts=4).collect()
+    alike = lambda a, b: len(grams(a) & grams(b)) / len(grams(a) | grams(b))
+    expected = {(a, b, alike(a, b)) for a in texts if a.endswith("1 kg") for b in texts if alike(a, b) >= 0.4}
+    assert {tuple(r) for r in rows} == expected and len(rows) == len(expected) > 9
+
+
 def test_file_headers(spark):
     """Made-up beginnings of files, with quotes and blank lines in unusual places."""
     heads = {
