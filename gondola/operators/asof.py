@@ -5,10 +5,11 @@ among its landings published at or before t.  Per retailer ZIP that gives a
 sequence of intervals ``[valid_from, valid_to)``, one per landing that
 brought a newer feed day; a late landing of an older day never starts one.
 
-Requests are matched to intervals with an equi-join on (day, EAN) - each
-interval is exploded into the UTC days it spans - plus a range filter on
-the request time.  This is the bucketed as-of join: no request is compared
-with intervals of other days, and no cross join is formed.
+Prices get their chain's name before any request does, for the time in which both
+are live.  All offers of a product on a day then form one row (intervals
+are exploded into the UTC days they span), and every requested item
+meets one such row, however often the product is asked for.  Of its offers those
+live at the request time count.  Chains and landings of a day bound its length.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from gondola.functions.prices import is_valid_price
 from gondola.operators.chains import CHAIN, EAN, PRICE
 from gondola.operators.lookup import TOTAL_DECIMAL, round_total
 from gondola.operators.requests import unique_requests, valid_basket
-from gondola.operators.skew import salted_join
 from gondola.schema import TABLE_MERCHANTS, TABLE_PRICES
 from gondola.sources.extract import clean_price_columns
 from gondola.sources.feed import Feed
@@ -80,7 +80,6 @@ def asof_basket_comparison(baskets: DataFrame, feed: Feed) -> DataFrame:
         .groupBy("inner_zip", "archive", "id_comercio", "id_bandera", EAN)
         .agg(F.min(PRICE).alias("p"))
     )
-    priced = _days(zip_item.join(intervals, ["inner_zip", "archive"]), last_day)
 
     merchants = routed_lines(feed.merchants, feed.members, TABLE_MERCHANTS).select(
         "inner_zip",
@@ -89,24 +88,32 @@ def asof_basket_comparison(baskets: DataFrame, feed: Feed) -> DataFrame:
         clean_id("id_bandera").alias("id_bandera"),
         CHAIN,
     ).where(F.col("id_comercio").isNotNull() & F.col("id_bandera").isNotNull()).distinct()
-    named = _days(merchants.join(intervals, ["inner_zip", "archive"]), last_day).select(
-        "day", "id_comercio", "id_bandera", CHAIN,
-        F.col("valid_from").alias("m_from"), F.col("valid_to").alias("m_to"),
+    named = merchants.join(intervals, ["inner_zip", "archive"]).select(
+        "id_comercio", "id_bandera", CHAIN, F.col("valid_from").alias("m_from"), F.col("valid_to").alias("m_to")
     )
+    offers = (
+        zip_item.join(intervals, ["inner_zip", "archive"])
+        .join(named, ["id_comercio", "id_bandera"])
+        .groupBy(EAN, CHAIN, F.greatest("valid_from", "m_from").alias("valid_from"), F.least("valid_to", "m_to").alias("valid_to"))
+        .agg(F.min("p").alias("p"))
+        .where(F.col("valid_from") < F.col("valid_to"))
+    )
+    offer = F.struct(F.col(CHAIN).alias("chain"), "p", "valid_from", "valid_to")
+    by_day = _days(offers, last_day).groupBy("day", EAN).agg(F.sort_array(F.collect_list(offer)).alias("offers"))
 
     t = F.col("requested_at")
-    offers = salted_join(items, priced, ["day", EAN], ["request_id"]).where(
-        (F.col("valid_from") <= t) & (t < F.col("valid_to"))
-    )
-    chained = offers.join(named, ["day", "id_comercio", "id_bandera"]).where(
-        (F.col("m_from") <= t) & (t < F.col("m_to"))
-    )
-    per_item = chained.groupBy("request_id", CHAIN, EAN).agg(
-        F.min("p").cast(TOTAL_DECIMAL).alias("m"), F.first("n_items").alias("n_items")
+    live = F.filter("offers", lambda o: (o["valid_from"] <= t) & (t < o["valid_to"]))
+    # Offers are ordered by chain and price, so the first of a chain is its cheapest.
+    cheapest = F.filter("live", lambda o, i: (i == 0) | ~F.get("live", i - 1)["chain"].eqNullSafe(o["chain"]))
+    per_item = (
+        items.join(by_day, ["day", EAN])
+        .select("request_id", "n_items", live.alias("live"))
+        .select("request_id", "n_items", F.explode(cheapest).alias("o"))
+        .select("request_id", "n_items", F.col("o.chain").alias(CHAIN), F.col("o.p").cast(TOTAL_DECIMAL).alias("m"))
     )
     return (
-        per_item.groupBy("request_id", CHAIN)
-        .agg(F.sum("m").alias("t"), F.count(F.lit(1)).alias("found"), F.first("n_items").alias("n_items"))
+        per_item.groupBy("request_id", "n_items", CHAIN)
+        .agg(F.sum("m").alias("t"), F.count(F.lit(1)).alias("found"))
         .where(F.col("found") == F.col("n_items"))
         .select(
             "request_id",

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from gondola import jobs
 from gondola.operators import chains, lookup
 from gondola.sources.extract import snapshot_from_feed
 from gondola.sources.feed import Feed
@@ -51,3 +52,9 @@ def test_search_and_detail_run_no_python(snap, build):
     plan = plan_of(df)
     assert "Python" not in plan
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_asof_baskets_copy_no_prices_for_popular_items(spark, sf0001):
+    """Every requested item meets one row with all offers of its product that day."""
+    plan = plan_of(jobs.asof_basket_comparison(spark, sf0001))
+    assert "_salt" not in plan and "collect_list" in plan
