@@ -26,11 +26,12 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from gondola.sources.delimited import SEPARATOR, feed_rows, header_names, read_chunks
+from gondola.sources.delimited import SEPARATOR, feed_rows, header_names, read_tables
 from gondola.sources.files import open_file
 from gondola.sources.routing import TABLE_WORDS
 
@@ -164,8 +165,8 @@ def _decoder(columns: list[str], with_kind: bool):
     lead = ["archive", "inner_zip", "member_path", "line_id"] + (["table_kind"] if with_kind else [])
     out_cols = [*lead, *columns]
 
-    def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (b.to_pandas() for b in batches):
             for (archive_path, archive, inner), group in batch.groupby(
                 ["archive_path", "archive", "inner_zip"], sort=False
             ):
@@ -175,14 +176,11 @@ def _decoder(columns: list[str], with_kind: bool):
                         for member, kind in zip(group["member_path"], kinds):
                             with zf.open(member) as f:
                                 src = f"{archive}/{inner}/{member}"
-                                for chunk in read_chunks(f, columns, source=src):
-                                    chunk.insert(0, "archive", archive)
-                                    chunk.insert(1, "inner_zip", inner)
-                                    chunk.insert(2, "member_path", member)
-                                    chunk.insert(3, "line_id", chunk.pop("line_no").astype("int64"))
-                                    if with_kind:
-                                        chunk.insert(4, "table_kind", kind)
-                                    yield chunk[out_cols]
+                                for table in read_tables(f, columns, source=src):
+                                    own = {"archive": archive, "inner_zip": inner, "member_path": member, "table_kind": kind}
+                                    values = {name: pa.array([value] * len(table), pa.string()) for name, value in own.items()}
+                                    values |= {"line_id": table["line_no"]} | {c: table[c] for c in columns}
+                                    yield from pa.table({c: values[c] for c in out_cols}).combine_chunks().to_batches()
 
     return decode
 
@@ -217,7 +215,7 @@ def decode_members(routed: DataFrame, columns: list[str]) -> DataFrame:
             *[T.StructField(c, T.StringType()) for c in columns],
         ]
     )
-    return work.mapInPandas(_decoder(list(columns), with_kind), schema)
+    return work.mapInArrow(_decoder(list(columns), with_kind), schema)
 
 
 def _zip_order():
