@@ -218,7 +218,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataF
     components = connected_components(links).withColumnRenamed("node", "first_id")
     component = F.coalesce("component", "first_id", "doc_id")
     return signed.select("doc_id", "n_shingles", "first_id").join(components, "first_id", "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
+        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id").isNull() | (F.col("doc_id") == component)).alias("kept")
     )
 
 
