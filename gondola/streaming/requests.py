@@ -12,7 +12,7 @@ def request_counts(searches: DataFrame, baskets: DataFrame, details: DataFrame)
     """Tumbling one-hour windows of distinct requests per kind (works on streams and batches).
 
     No watermark: a request arriving late still counts.  The de-duplication
-    state holds one key per request, which the state store keeps on disk.
+    state holds one key per request, spread over the shuffle partitions.
     """
     def pick(df: DataFrame, kind: str) -> DataFrame:
         return df.select(F.lit(kind).alias("kind"), "request_id", "requested_at")
@@ -38,7 +38,8 @@ def start_request_counts(
     counts = request_counts(searches, baskets, details)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.coalesce(1), out_root, batch_id)
+        # The few counts move to one file; to coalesce them would put the state of all partitions into one task.
+        write_version(batch.repartition(1), out_root, batch_id)
 
     writer = counts.writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

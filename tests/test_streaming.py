@@ -45,6 +45,24 @@ def test_request_counts_restart_does_not_double_count(spark, scratch, sf001):
     assert first == again == expected
 
 
+def stages_with_tasks(spark, query, tasks):
+    """How many of the query's stages ran in ``tasks`` tasks."""
+    tracker = spark.sparkContext.statusTracker()
+    jobs = [tracker.getJobInfo(job) for job in tracker.getJobIdsForGroup(str(query.runId))]
+    stages = [tracker.getStageInfo(stage) for stage in {stage for job in jobs for stage in job.stageIds}]
+    return sum(stage.numTasks == tasks for stage in stages if stage)
+
+
+def test_request_counts_keep_each_partition_of_the_state_in_its_own_task(spark, scratch, sf0001):
+    from gondola.sources.feed import stream_table
+
+    streams = [stream_table(spark, sf0001, f"{kind}_requests") for kind in ("search", "basket", "detail")]
+    query = start_request_counts(*streams, f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    # Both the requests seen and the counts are state.
+    assert stages_with_tasks(spark, query, int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2
+
+
 def test_quarantine_stream_restart(spark, scratch, sf001):
     feed = Feed.read(spark, sf001)
     land = os.path.join(scratch, "prices")
