@@ -47,7 +47,8 @@ def start_landings(price_lines: DataFrame, out_root: str, checkpoint: str, avail
     )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_version(batch.coalesce(1), out_root, batch_id)
+        # The summary moves to one file; to coalesce it would put the state of all partitions into one task.
+        write_version(batch.repartition(1), out_root, batch_id)
 
     writer = (
         landings.writeStream.outputMode("complete")

@@ -69,7 +69,7 @@ def _write_batch(tables: dict[str, DataFrame], live_root: str, stream: str, batc
             # Rows of a retailer's day share files; adaptive execution splits large retailers over several.
             df.hint("rebalance", "inner_zip", "feed_date").write.partitionBy("inner_zip", "feed_date").parquet(path)
         else:
-            df.coalesce(1).write.parquet(path)
+            df.repartition(1).write.parquet(path)
     mark = next(iter(tables.values())).sparkSession.createDataFrame([(batch_id, attempt)], COMMIT_SCHEMA)
     mark.coalesce(1).write.json(f"{live_root}/commits/{stream}/{batch_id}-{attempt}")
 

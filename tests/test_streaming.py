@@ -63,6 +63,15 @@ def test_request_counts_keep_each_partition_of_the_state_in_its_own_task(spark,
     assert stages_with_tasks(spark, query, int(spark.conf.get("spark.sql.shuffle.partitions"))) == 2
 
 
+def test_landings_keep_each_partition_of_the_state_in_its_own_task(spark, scratch, sf0001):
+    from gondola.sources.feed import stream_table
+    from gondola.streaming.feeds import start_landings
+
+    query = start_landings(stream_table(spark, sf0001, "feed_prices"), f"{scratch}/out", f"{scratch}/ckpt")
+    query.awaitTermination()
+    assert stages_with_tasks(spark, query, int(spark.conf.get("spark.sql.shuffle.partitions"))) == 1
+
+
 def test_quarantine_stream_restart(spark, scratch, sf001):
     feed = Feed.read(spark, sf001)
     land = os.path.join(scratch, "prices")
