@@ -41,6 +41,19 @@ def _intervals(observations: Column) -> Column:
     return once(once(F.array_sort(observations), first_of_day), runs)
 
 
+def _merged(old: Column, new: Column) -> Column:
+    """Stored and incoming intervals of a key as one list; a single later interval only extends the list or its last element."""
+    last, first = F.get(old, F.size(old) - 1), F.get(new, F.lit(0))
+    later = (F.size(new) == 1) & (F.get(first["days"], F.lit(0)) > F.get(last["days"], F.size(last["days"]) - 1))
+    longer = F.struct(last["price"].alias("price"), F.concat(last["days"], first["days"]).alias("days"))
+    return (
+        F.when(old.isNull(), new)
+        .when(later & (first["price"] == last["price"]), F.concat(F.slice(old, F.lit(1), F.size(old) - 1), F.array(longer)))
+        .when(later, F.concat(old, new))
+        .otherwise(_intervals(F.concat(_observations(old), _observations(new))))
+    )
+
+
 def merge_prices(spark: SparkSession, table_root: str, prices: DataFrame, buckets: int | None = None) -> str:
     """Merge cleaned price lines (with feed_date) of one or more archives into the history; returns the new version.
 
@@ -49,10 +62,11 @@ def merge_prices(spark: SparkSession, table_root: str, prices: DataFrame, bucket
     daily = keyed_prices(prices).groupBy(*BRANCH_PRODUCT_KEY, "feed_date").agg(F.min(PRICE).alias("price"))
     # A list holds one element for each feed day merged at once.
     seen = daily.groupBy(*BRANCH_PRODUCT_KEY).agg(F.collect_list(F.struct(F.col("feed_date").alias("day"), "price")).alias("seen"))
-    incoming = seen.select(*BRANCH_PRODUCT_KEY, _intervals(F.col("seen")).alias("intervals"))
-    merged = lambda old, new: F.struct(
-        _intervals(F.concat(_observations(old["intervals"]), _observations(new["intervals"]))).alias("intervals")
-    )
+    first = F.get("seen", F.lit(0))
+    single = F.array(F.struct(first["price"].alias("price"), F.array(first["day"]).alias("days")))
+    intervals = F.when(F.size("seen") == 1, single).otherwise(_intervals(F.col("seen")))
+    incoming = seen.select(*BRANCH_PRODUCT_KEY, intervals.alias("intervals"))
+    merged = lambda old, new: F.struct(_merged(old["intervals"], new["intervals"]).alias("intervals"))
     return merge_by_key(spark, table_root, incoming, ("intervals",), merged, buckets)
 
 
