@@ -8,13 +8,14 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from gondola import jobs
 from gondola.functions.text import fold_text
 from gondola.operators import chains
 from gondola.operators.products import product_master
-from gondola.operators.two_stops import two_stop_baskets
+from gondola.operators.two_stops import cheap_choices, two_stop_baskets
 from gondola.operators.substitutes import similar_descriptions
 from gondola.operators.value import best_value_search
 from gondola.schema import PRICES_SCHEMA
@@ -82,6 +83,17 @@ def test_two_stops_of_unnamed_and_equal_chains(spark):
     assert two_stop_baskets(frame.limit(0), chain_prices).count() == two_stop_baskets(frame, chain_prices.limit(0)).count() == 0
 
 
+def test_few_of_many_pairs_of_chains_are_kept():
+    """Made-up offers of 300 chains for 4 items: of 45,150 choices, only those within about a cent of the cheapest are left."""
+    prices = np.random.default_rng(1).integers(100, 100_000, (4, 300)) / 100
+    prices[:, 7] = prices[:, 8]
+    found = list(cheap_choices(np.full(4, 300), np.tile(np.arange(300), 4), prices.ravel()))
+    cost = lambda names: round(prices[:, names].min(axis=1).sum(), 2)
+    best = min(map(cost, map(list, combinations(range(300), 2))))
+    assert min(cost(names) for names, _ in found) == best and len(found) < 10
+    assert min(cost(names) for names, _ in found if len(names) == 1) == round(prices.sum(axis=0).min(), 2)
+
+
 def votes(uses: set) -> str | None:
     count = defaultdict(set)
     for retailer, text in uses:
