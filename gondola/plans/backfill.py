@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gondola.plans.snapshot import ROWS_PER_FILE, loading_problems, manifest_feed
-from gondola.plans.storage import read_if_present
+from gondola.plans.storage import read_if_present, staged
 from gondola.schema import BRANCHES_SCHEMA, MERCHANT_KEY_COLUMNS, PRICES_SCHEMA, TABLE_BRANCHES, TABLE_MERCHANTS, TABLE_PRICES
 from gondola.sources.archive import archive_manifest, find_archives
 from gondola.sources.extract import Snapshot, extract_branches, extract_merchants, extract_prices
@@ -47,8 +47,9 @@ def _store(manifest: DataFrame, root: str) -> None:
     spark = manifest.sparkSession
     step = uuid.uuid4().hex[:12]
     location = f"{root}/days/{step}"
-    feed = manifest_feed(manifest, stage=True)
-    prices = extract_prices(feed, lineage=("archive",))
+    feed = manifest_feed(manifest)
+    # Prices are stored as they are decoded and parsed: the sort by range reads its input twice.
+    prices = staged(extract_prices(feed, lineage=("archive",)), "backfill-prices")
     files = prices.count() // ROWS_PER_FILE + manifest.select("archive").distinct().count()
     order = [F.col(c).asc_nulls_last() for c in ("archive", "productos_ean", "id_comercio", "id_sucursal")]
     tables = {
@@ -72,7 +73,7 @@ def backfill(spark: SparkSession, location: str, root: str, days_at_once: int =
     """
     root = root.rstrip("/")
     archives = find_archives(spark, location).checkpoint()
-    manifest = archive_manifest(archives.join(loaded_archives(spark, root), "archive", "left_anti")).checkpoint()
+    manifest = staged(archive_manifest(archives.join(loaded_archives(spark, root), "archive", "left_anti")), "manifest")
     problems = loading_problems(manifest).groupBy("archive").agg(F.sort_array(F.collect_set("problem")).alias("problems")).checkpoint()
     sound = manifest.join(problems, "archive", "left_anti")
     # The names of the archives to load, one for each day.

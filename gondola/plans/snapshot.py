@@ -28,7 +28,7 @@ from gondola.operators.feed_audit import (
     snapshot_load_audit,
 )
 from gondola.operators.lookup import DEFAULT_SEARCH_LIMIT, product_catalogue, product_search
-from gondola.plans.storage import read_if_present
+from gondola.plans.storage import read_if_present, staged
 from gondola.schema import (
     MERCHANT_KEY_COLUMNS,
     RAW_BRANCH_COLUMNS,
@@ -159,11 +159,11 @@ def archive_feed(spark: SparkSession, location: str, validate: bool = False, sta
     """Feed line tables decoded straight from the archive(s) at ``location``.
 
     With ``validate`` the listing is checked before anything is decoded
-    (``ArchiveRejected`` on a blocking problem).  With ``stage`` the single
-    decoding pass is checkpointed, so the three tables and everything derived
-    from them read the staged lines instead of decoding again.
+    (``ArchiveRejected`` on a blocking problem).  With ``stage`` the decoded
+    lines of each table are stored, so everything derived from them reads those
+    instead of decoding again.
     """
-    manifest = archive_manifest(find_archives(spark, location)).checkpoint()
+    manifest = staged(archive_manifest(find_archives(spark, location)), "manifest")
     if validate:
         reject(loading_problems(manifest))
     return manifest_feed(manifest, stage)
@@ -176,7 +176,7 @@ def manifest_feed(manifest: DataFrame, stage: bool = False) -> Feed:
     paths = members.select("archive", "archive_path").distinct()
 
     def located(candidates: DataFrame, kind: str) -> DataFrame:
-        found = candidates.where(F.col("table_kind") == kind).select("archive", "inner_zip", "member_path", "table_kind")
+        found = candidates.where(F.col("table_kind") == kind).select("archive", "inner_zip", "member_path")
         return found.join(paths, "archive")
 
     headers = routing.where(F.col("table_kind") == TABLE_MERCHANTS).join(
@@ -185,27 +185,18 @@ def manifest_feed(manifest: DataFrame, stage: bool = False) -> Feed:
     names = headers.select(F.explode("header_columns").alias("name")).distinct().collect()
     found = sorted({r["name"] for r in names if r["name"]} - set(MERCHANT_KEY_COLUMNS))
     merchant_columns = [*MERCHANT_KEY_COLUMNS, *found]
-    columns = list(dict.fromkeys([*RAW_PRICE_COLUMNS, *RAW_BRANCH_COLUMNS, *merchant_columns]))
-    # One decoding pass for all three tables: each retailer ZIP is opened once.  Every price-like
-    # member is decoded, stale copies included, so the load audit can count the lines it skips.
-    lines = decode_members(
-        located(member_candidates(members), TABLE_PRICES)
-        .unionByName(located(routing, TABLE_BRANCHES))
-        .unionByName(located(routing, TABLE_MERCHANTS)),
-        columns,
-    )
-    if stage:
-        lines = lines.checkpoint()
     lineage = ["archive", "inner_zip", "member_path", "line_id"]
 
-    def table(kind: str, cols) -> DataFrame:
-        return lines.where(F.col("table_kind") == kind).select(*lineage, *[F.col(f"`{c}`") for c in cols])
+    def table(candidates: DataFrame, kind: str, columns: list[str]) -> DataFrame:
+        lines = decode_members(located(candidates, kind), columns).select(*lineage, *[F.col(f"`{c}`") for c in columns])
+        return staged(lines, f"decoded-{kind}") if stage else lines
 
+    # Every price-like member is decoded, stale copies included, so the load audit can count the lines it skips.
     return Feed(
         members=members,
-        prices=table(TABLE_PRICES, RAW_PRICE_COLUMNS),
-        branches=table(TABLE_BRANCHES, RAW_BRANCH_COLUMNS),
-        merchants=table(TABLE_MERCHANTS, merchant_columns),
+        prices=table(member_candidates(members), TABLE_PRICES, list(RAW_PRICE_COLUMNS)),
+        branches=table(routing, TABLE_BRANCHES, list(RAW_BRANCH_COLUMNS)),
+        merchants=table(routing, TABLE_MERCHANTS, merchant_columns),
     )
 
 

@@ -161,23 +161,21 @@ def _work_order():
     return Window.orderBy("archive", "entry_order", "inner_zip")
 
 
-def _decoder(columns: list[str], with_kind: bool):
-    lead = ["archive", "inner_zip", "member_path", "line_id"] + (["table_kind"] if with_kind else [])
-    out_cols = [*lead, *columns]
+def _decoder(columns: list[str]):
+    out_cols = ["archive", "inner_zip", "member_path", "line_id", *columns]
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b.to_pandas() for b in batches):
             for (archive_path, archive, inner), group in batch.groupby(
                 ["archive_path", "archive", "inner_zip"], sort=False
             ):
-                kinds = group["table_kind"] if with_kind else [None] * len(group)
                 with open_file(archive_path) as file, zipfile.ZipFile(file) as outer, outer.open(inner) as raw:
                     with zipfile.ZipFile(raw) as zf:
-                        for member, kind in zip(group["member_path"], kinds):
+                        for member in group["member_path"]:
                             with zf.open(member) as f:
                                 src = f"{archive}/{inner}/{member}"
                                 for table in read_tables(f, columns, source=src):
-                                    own = {"archive": archive, "inner_zip": inner, "member_path": member, "table_kind": kind}
+                                    own = {"archive": archive, "inner_zip": inner, "member_path": member}
                                     values = {name: pa.array([value] * len(table), pa.string()) for name, value in own.items()}
                                     values |= {"line_id": table["line_no"]} | {c: table[c] for c in columns}
                                     yield from pa.table({c: values[c] for c in out_cols}).combine_chunks().to_batches()
@@ -189,20 +187,16 @@ def decode_members(routed: DataFrame, columns: list[str]) -> DataFrame:
     """Lines of the given members, one task per retailer ZIP.
 
     ``routed`` has archive_path, archive, inner_zip, member_path (one row per
-    member to read) and optionally table_kind, which is then carried to every
-    line; one pass can thus decode the members of several tables while
-    opening each retailer ZIP once.  Output: archive, inner_zip, member_path,
-    line_id (the data row's position in its member), [table_kind] and
-    ``columns`` as text, bound by header name.
+    member to read).  Output: archive, inner_zip, member_path, line_id (the data
+    row's position in its member) and ``columns`` as text, bound by header name.
     """
-    with_kind = "table_kind" in routed.columns
     zips = routed.select("archive_path", "archive", "inner_zip").distinct()
     numbered = zips.withColumn("_i", F.row_number().over(_zip_order()) - 1)
     n = max(1, zips.count())
     work = (
         routed.join(numbered, ["archive_path", "archive", "inner_zip"])
         .repartitionById(n, "_i")
-        .sortWithinPartitions("_i", *(["table_kind"] if with_kind else []), "member_path")
+        .sortWithinPartitions("_i", "member_path")
         .drop("_i")
     )
     schema = T.StructType(
@@ -211,11 +205,10 @@ def decode_members(routed: DataFrame, columns: list[str]) -> DataFrame:
             T.StructField("inner_zip", T.StringType()),
             T.StructField("member_path", T.StringType()),
             T.StructField("line_id", T.LongType()),
-            *([T.StructField("table_kind", T.StringType())] if with_kind else []),
             *[T.StructField(c, T.StringType()) for c in columns],
         ]
     )
-    return work.mapInArrow(_decoder(list(columns), with_kind), schema)
+    return work.mapInArrow(_decoder(list(columns)), schema)
 
 
 def _zip_order():

@@ -56,6 +56,15 @@ def test_history_of_a_folder(spark, landing, scratch):
     assert all((landing / name).read_bytes() == data for name, data in before.items() if "0603" not in name)
 
 
+def test_stored_lines_are_read_by_column(spark, scratch):
+    """The lines of a table are stored apart from the others, in files of which a reader takes the columns it needs."""
+    path = archives.good_archive(os.path.join(scratch, "precios_20260601.zip"))
+    feed = snapshot.archive_feed(spark, path, stage=True)
+    files = [{Path(f).parent for f in table.inputFiles()} for table in (feed.prices, feed.branches, feed.merchants)]
+    assert [len(f) for f in files] == [1, 1, 1] and len(set.union(*files)) == 3
+    assert feed.branches.count() == 1 and feed.merchants.count() == 3
+
+
 def test_headers_are_parsed_like_data(spark, scratch):
     """A made-up merchant file with quoted names, one of which holds the separator; and a header quote left open."""
     merchants = '\n"id_comercio"|" ID_BANDERA "|"comercio_bandera_nombre"|"comercio|extra"|"otra"\n1|2|Alfa|x|y\n'
